@@ -18,7 +18,10 @@ def _read(name: str) -> str:
 
 
 def query_sql(name: str) -> str:
-    return _read("inputs").rstrip().rstrip(",") + "\n" + _read(name)
+    inputs, body = _read("inputs").rstrip(), _read(name).strip()
+    if body.upper().startswith("WITH "):
+        return inputs + "\n" + body[5:]
+    return inputs.rstrip(",") + "\n" + body
 
 
 def names() -> list[str]:

@@ -1 +1,86 @@
+-- Shared inputs: typed calls, chosen weather responses, daily reading lists
+-- (collection period 2022-01-01 .. 2023-01-31, PRCP) and stored documents.
 WITH
+typed AS (
+    SELECT
+        id,
+        cad_number,
+        CASE WHEN regexp_full_match(received_datetime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?')
+             THEN try_cast(received_datetime AS TIMESTAMP) END AS received_datetime,
+        CASE WHEN regexp_full_match(close_datetime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?')
+             THEN try_cast(close_datetime AS TIMESTAMP) END AS close_datetime,
+        nullif(call_type_original_desc, '') AS call_type_original_desc,
+        nullif(call_type_final_desc, '') AS call_type_final_desc,
+        coalesce(sensitive_call = 'True', false) AS sensitive_call,
+        nullif(analysis_neighborhood, '') AS analysis_neighborhood,
+        nullif(disposition, '') AS disposition,
+        nullif(priority_final, '') AS priority_final,
+        landing_day AS day,
+        source_file,
+        row_in_file
+    FROM dispatch_calls
+),
+calls AS (
+    SELECT * FROM typed WHERE received_datetime IS NOT NULL
+),
+responses AS (
+    SELECT
+        drop_id, landing_day, request_start, fetched_at, file_name,
+        from_json(content, '{"results":[{"date":"VARCHAR","datatype":"VARCHAR","station":"VARCHAR","attributes":"VARCHAR","value":"DOUBLE"}]}').results AS results
+    FROM weather_drops
+    WHERE http_status = 200 AND json_valid(content) AND json_type(content) = 'OBJECT'
+),
+readings AS (
+    SELECT
+        drop_id, request_start, landing_day, fetched_at, file_name,
+        CAST(generate_subscripts(results, 1) - 1 AS INTEGER) AS pos,
+        unnest(results) AS r
+    FROM responses
+),
+parsed_readings AS (
+    SELECT
+        drop_id, pos, landing_day, request_start, fetched_at, file_name,
+        r.date AS date_text,
+        CASE WHEN regexp_full_match(r.date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+             THEN try_cast(r.date AS TIMESTAMP) END AS date,
+        r.datatype AS datatype, r.station AS station, r.attributes AS attributes, r.value AS value
+    FROM readings
+),
+bad_responses AS (
+    SELECT DISTINCT drop_id FROM parsed_readings WHERE date IS NULL
+),
+chosen AS (
+    SELECT drop_id, request_start, file_name FROM (
+        SELECT drop_id, request_start, file_name,
+               row_number() OVER (PARTITION BY request_start, file_name
+                                  ORDER BY fetched_at DESC, drop_id DESC) AS rn
+        FROM responses
+        WHERE drop_id NOT IN (SELECT drop_id FROM bad_responses)
+    ) WHERE rn = 1
+),
+chosen_readings AS (
+    SELECT c.request_start AS day, c.file_name, p.pos, p.date, p.datatype, p.station, p.attributes, p.value
+    FROM chosen c JOIN parsed_readings p USING (drop_id)
+    WHERE CAST(p.date AS DATE) = c.request_start
+),
+daily AS (
+    SELECT d.day,
+           coalesce(list({'date': k.date, 'datatype': k.datatype, 'station': k.station,
+                          'attributes': k.attributes, 'value': k.value}
+                         ORDER BY k.station, k.pos) FILTER (WHERE k.pos IS NOT NULL), []) AS weather
+    FROM (SELECT DISTINCT request_start AS day FROM chosen
+          WHERE request_start BETWEEN DATE '2022-01-01' AND DATE '2023-01-31') d
+    LEFT JOIN (SELECT * FROM chosen_readings WHERE datatype = 'PRCP') k USING (day)
+    GROUP BY d.day
+),
+firsts AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY day, source_file, row_in_file) AS rn
+        FROM calls WHERE day IN (SELECT day FROM daily)
+    ) WHERE rn = 1
+),
+docs AS (
+    SELECT f.id AS _id, f.*, d.weather,
+           list_max([x.value FOR x IN d.weather]) AS max_value
+    FROM firsts f JOIN daily d USING (day)
+),
