@@ -37,15 +37,19 @@ def load_documents(spark: SparkSession, tables_dir: str, path: str) -> DataFrame
     return store.read_documents(spark, path)
 
 
+_OPENED: dict[tuple[int, str], DataFrame] = {}
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored documents of a folder, loading them once per session.
 
     Queries over documents read this stored table, as they would read the
     store in production, instead of re-enriching the feed for every query.
+    The opened table is reused within the session, so its folder listing is
+    done once.
     """
     path = store_path(spark, tables_dir)
-    flag = f"stormdesk.loaded.{path}"
-    if spark.conf.get(flag, "") != "true":
-        load_documents(spark, tables_dir, path)
-        spark.conf.set(flag, "true")
-    return store.read_documents(spark, path)
+    key = (id(spark), path)
+    if key not in _OPENED:
+        _OPENED[key] = load_documents(spark, tables_dir, path)
+    return _OPENED[key]

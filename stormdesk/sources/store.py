@@ -10,8 +10,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+# Target shuffle partitions per day folder when writing day-partitioned tables;
+# with many days each task writes few folders, and a very large day is still
+# spread over several tasks and files.
+PARTITIONS_PER_DAY_DIVISOR = 64
+# Upper bound on rows per written file, so one hot day never makes a giant file.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,9 +62,41 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def cluster_by_day(df: DataFrame) -> DataFrame:
+    """Shuffle rows so each day lands in few tasks before a day-partitioned write.
+
+    Rows are hashed on the day plus a salt taken from a hash of the row key,
+    with `shuffle.partitions / 64` salt values: locally that is one task per
+    day, on a large cluster a hot day is split over many tasks.  Without this
+    every task would write one small file into every day folder.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(1, parts // PARTITIONS_PER_DAY_DIVISOR)
+    if salts == 1:
+        return df.repartition("day")
+    key = next((c for c in ("_id", "id", "drop_id") if c in df.columns), None)
+    basis = F.xxhash64(F.col(key)) if key else F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartition("day", F.pmod(basis, F.lit(salts)))
+
+
+def write_by_day(df: DataFrame, path: str, mode: str, fresh: bool = False) -> None:
+    """Write a table partitioned by day with clustered, size-bounded files.
+
+    `fresh` marks a write to a new folder that nobody reads before the write
+    succeeds; it may then use the faster task-side file commit, since a failed
+    attempt leaves only an unused folder.  Appends to a live table keep the
+    default job-side commit so readers never see half a batch.
+    """
+    writer = cluster_by_day(df).write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    if fresh:
+        writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.partitionBy("day").parquet(path)
+
+
 def append_documents(docs: DataFrame, path: str) -> None:
     """Append documents to the store, partitioned by day."""
-    docs.write.mode("append").partitionBy("day").parquet(path)
+    write_by_day(docs, path, "append")
 
 
 def write_version(docs: DataFrame, spark: SparkSession, kind: str = "documents") -> DataFrame:
@@ -66,8 +106,8 @@ def write_version(docs: DataFrame, spark: SparkSession, kind: str = "documents")
     rather than replaying the whole history.
     """
     path = fresh_path(spark, kind)
-    writer = docs.write.mode("errorifexists")
     if "day" in docs.columns:
-        writer = writer.partitionBy("day")
-    writer.parquet(path)
+        write_by_day(docs, path, "errorifexists", fresh=True)
+    else:
+        docs.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
