@@ -17,18 +17,20 @@ def _fail_on_null_id(calls: DataFrame) -> DataFrame:
     return calls.withColumn("id", checked)
 
 
-def pick_version(calls: DataFrame, last: bool = False) -> DataFrame:
-    """One row per id: its first (or last) row by day, source_file, row_in_file.
+def pick_version(calls: DataFrame, last: bool = False, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One row per key (default: id): its first (or last) row by day,
+    source_file, row_in_file.
 
     Written as a grouped min/max over a struct led by the ordering keys, so
     Spark combines map-side before the shuffle and a hot id with many versions
     is reduced in every task rather than gathered whole in one.
     """
-    others = [c for c in calls.columns if c not in VERSION_ORDER and c != "id"]
-    packed = F.struct(*[F.col(c) for c in VERSION_ORDER], *[F.col(c) for c in others])
+    order = [c for c in VERSION_ORDER if c not in keys]
+    others = [c for c in calls.columns if c not in VERSION_ORDER and c not in keys]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])
     agg = F.max(packed) if last else F.min(packed)
-    picked = calls.groupBy("id").agg(agg.alias("_v"))
-    return picked.select("id", *[F.col(f"_v.{c}").alias(c) for c in (*VERSION_ORDER, *others)]).select(
+    picked = calls.groupBy(*keys).agg(agg.alias("_v"))
+    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (*order, *others)]).select(
         calls.columns
     )
 

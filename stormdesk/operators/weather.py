@@ -44,6 +44,26 @@ def _typed_results(results: Column) -> Column:
     )
 
 
+def candidate_responses(drops: DataFrame) -> DataFrame:
+    """Raw responses a daily ingest may use: usable, every reading date parses."""
+    parsed = usable_responses(drops).rows
+    return parsed.where(_all_dates_parse(F.col("results"))).select(*drops.columns)
+
+
+def latest_candidates(drops: DataFrame) -> DataFrame:
+    """Raw rows of the candidate each (request_start, file_name) would choose.
+
+    Keeping only these rows loses nothing for the daily lists, so a stream can
+    keep them as its state and fold new responses in with the same rule.
+    """
+    cands = candidate_responses(drops)
+    others = [c for c in cands.columns if c not in ("request_start", "file_name")]
+    picked = cands.groupBy("request_start", "file_name").agg(
+        F.max_by(F.struct(*others), F.struct("fetched_at", "drop_id")).alias("_r")
+    )
+    return picked.select("request_start", "file_name", "_r.*").select(*drops.columns)
+
+
 def chosen_responses(drops: DataFrame) -> DataFrame:
     """Per request day and file name, the response a daily ingest would use.
 
