@@ -81,5 +81,5 @@ def backfill(
     landed = landing_io.read_landed_calls(spark, calls_root).where(F.col("day").isin(call_days))
     return landed.select(
         "id", "cad_number", "received_datetime", "source_file",
-        F.col("row_in_file").cast("int").alias("row_in_file"), "day",
+        "row_in_file", "day",
     )

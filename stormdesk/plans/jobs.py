@@ -65,7 +65,7 @@ def ingest_calls_day_job(
     root = root or store.fresh_path(spark, "landed_calls")
     landing_io.write_calls_day(rows, root, day)
     landed = landing_io.read_landed_calls(spark, root).where(F.col("day") == F.lit(day))
-    return landed.select(*[F.col(c).cast("int") if c == "row_in_file" else F.col(c) for c in LANDED_COLUMNS])
+    return landed.select(*LANDED_COLUMNS)
 
 
 def ingest_weather_day_job(
