@@ -18,7 +18,12 @@ def _read(name: str) -> str:
 
 
 def query_sql(name: str) -> str:
-    inputs, body = _read("inputs").rstrip(), _read(name).strip()
+    return with_inputs(_read(name))
+
+
+def with_inputs(body: str) -> str:
+    """Prepend the shared inputs to a final SELECT (or WITH ... SELECT)."""
+    inputs, body = _read("inputs").rstrip(), body.strip()
     if body.upper().startswith("WITH "):
         return inputs + "\n" + body[5:]
     return inputs.rstrip(",") + "\n" + body
