@@ -35,9 +35,28 @@ def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 def incident_groups(raw_calls: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per distinct id: group_id (smallest id of its group, as text),
-    group_size (distinct ids) and cad_count (distinct dispatch numbers)."""
+    group_size (distinct ids) and cad_count (distinct dispatch numbers).
+
+    A link whose id carries no other number and whose number no other id is a
+    group on its own; only the remaining links, usually a small share, go
+    through the label rounds.
+    """
     spark = raw_calls.sparkSession
     links = write_version(id_cad_links(raw_calls), spark, "incident_links")
+    id_deg = links.groupBy("id").agg(F.count("*").alias("_id_links"))
+    cad_deg = links.groupBy("cad_number").agg(F.count("*").alias("_cad_links"))
+    degrees = links.join(id_deg, "id").join(cad_deg, "cad_number")
+    alone = (F.col("_id_links") == 1) & (F.col("_cad_links") == 1)
+    singles = degrees.where(alone).select(
+        "id", F.col("id").alias("group_id"), F.lit(1).cast("long").alias("group_size"),
+        F.lit(1).cast("long").alias("cad_count"),
+    )
+    linked = write_version(degrees.where(~alone).select("id", "cad_number"), spark, "incident_links")
+    return _propagate(linked, max_rounds).unionByName(singles)
+
+
+def _propagate(links: DataFrame, max_rounds: int) -> DataFrame:
+    spark = links.sparkSession
     labels = links.select("id").distinct().withColumn("label", F.col("id"))
     for _ in range(max_rounds):
         nxt = write_version(_round(links, labels), spark, "incident_labels")

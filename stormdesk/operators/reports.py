@@ -283,6 +283,7 @@ def neighborhood_call_rates(neighborhoods: DataFrame, docs: DataFrame) -> DataFr
     counts = _with_neighborhood(docs).groupBy(F.col("analysis_neighborhood").alias("name")).agg(
         F.count("*").alias("calls")
     )
+    # Counts are per neighbourhood name: a small table after the aggregate.
     joined = neighborhoods.join(counts, "name", "left").withColumn(
         "calls", F.coalesce("calls", F.lit(0)).cast("long")
     )

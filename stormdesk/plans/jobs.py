@@ -290,7 +290,7 @@ def apply_call_amendments_job(spark, tables_dir):
 
 def upsert_latest_call_versions_job(spark, tables_dir):
     latest = changes.upsert_latest_versions(None, base.typed_calls(spark, tables_dir))
-    return store.write_version(latest, spark, "latest_versions").select(
+    return store.write_version(latest, spark, "latest_versions", by_day=False).select(
         "id", "cad_number", "received_datetime", "close_datetime", "call_type_final_desc", "day",
         "source_file", "row_in_file",
     )

@@ -68,16 +68,18 @@ def cluster_by_day(df: DataFrame) -> DataFrame:
     Rows are hashed on the day plus a salt taken from a hash of the row key,
     with `shuffle.partitions / 64` salt values: locally that is one task per
     day, on a large cluster a hot day is split over many tasks.  Without this
-    every task would write one small file into every day folder.
+    every task would write one small file into every day folder.  The
+    partition count is given explicitly: left to adaptive coalescing, a small
+    table collapses into one task that writes every day folder in turn.
     """
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     salts = max(1, parts // PARTITIONS_PER_DAY_DIVISOR)
     if salts == 1:
-        return df.repartition("day")
+        return df.repartition(parts, "day")
     key = next((c for c in ("_id", "id", "drop_id") if c in df.columns), None)
     basis = F.xxhash64(F.col(key)) if key else F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartition("day", F.pmod(basis, F.lit(salts)))
+    return df.repartition(parts, "day", F.pmod(basis, F.lit(salts)))
 
 
 def write_by_day(df: DataFrame, path: str, mode: str, fresh: bool = False) -> None:
@@ -99,14 +101,17 @@ def append_documents(docs: DataFrame, path: str) -> None:
     write_by_day(docs, path, "append")
 
 
-def write_version(docs: DataFrame, spark: SparkSession, kind: str = "documents") -> DataFrame:
+def write_version(
+    docs: DataFrame, spark: SparkSession, kind: str = "documents", by_day: bool = True
+) -> DataFrame:
     """Write a changed table to a new folder and return it read back.
 
-    Reading back cuts the lineage, so later changes start from stored data
-    rather than replaying the whole history.
+    Tables with a `day` column are partitioned by it unless `by_day` is
+    False.  Reading back cuts the lineage, so later changes start from stored
+    data rather than replaying the whole history.
     """
     path = fresh_path(spark, kind)
-    if "day" in docs.columns:
+    if by_day and "day" in docs.columns:
         write_by_day(docs, path, "errorifexists", fresh=True)
     else:
         docs.write.mode("errorifexists").parquet(path)
