@@ -116,3 +116,23 @@ def write_version(
     else:
         docs.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def register_documents(spark: SparkSession, name: str, path: str) -> None:
+    """Name a stored documents folder in the catalog as an external table."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    if _is_partitioned(spark, name):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    return bool(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = '# Partition Information'").count())
+
+
+def drop_documents(spark: SparkSession, name: str) -> None:
+    """Drop the named documents table from the catalog.
+
+    The table is external, so its folder stays; removing stored data is left
+    to whoever owns the storage.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
