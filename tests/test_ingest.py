@@ -93,3 +93,17 @@ def test_backfill_is_repeatable_in_any_order(spark, tmp_path, monkeypatch):
             io.write_weather_day(rows, b_weather, ingest.readings_day(r))
     assert _landed(spark, b_calls, b_weather) == once
     assert {c[1].day for c in once[0]} == {14, 15, 16, 17, 18}
+
+
+def test_days_with_different_headers_bind_by_name(spark, tmp_path):
+    root = tmp_path / "calls"
+    (root / "day=2023-01-14").mkdir(parents=True)
+    (root / "day=2023-01-15").mkdir(parents=True)
+    # Two days whose feed sent the columns in a different order, one with an extra column.
+    (root / "day=2023-01-14" / "part-0.csv").write_text('id,cad_number,received_datetime\n1,C1,"2023-01-14T01:00:00.000"\n')
+    (root / "day=2023-01-15" / "part-0.csv").write_text(
+        'received_datetime,id,extra,cad_number\n2023-01-15T02:00:00.000,2,"a\nb",C2\n')
+    rows = {r["id"]: r for r in io.read_landed_calls(spark, str(root)).collect()}
+    assert rows["1"]["cad_number"] == "C1" and rows["1"]["extra"] is None
+    assert rows["2"]["cad_number"] == "C2" and rows["2"]["received_datetime"].startswith("2023-01-15")
+    assert rows["2"]["extra"] == "a\nb" and rows["2"]["day"] == fixture.day(15)
