@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,9 @@ def load_documents(spark: SparkSession, tables_dir: str, path: str) -> DataFrame
 
 
 _OPENED: dict[tuple[int, str], DataFrame] = {}
+# One load at a time per process: two concurrent loads of the same store
+# would both append the same new documents.
+_LOAD_LOCK = threading.Lock()
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +54,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = store_path(spark, tables_dir)
     key = (id(spark), path)
-    if key not in _OPENED:
-        _OPENED[key] = load_documents(spark, tables_dir, path)
-    return _OPENED[key]
+    with _LOAD_LOCK:
+        if key not in _OPENED:
+            _OPENED[key] = load_documents(spark, tables_dir, path)
+        return _OPENED[key]
