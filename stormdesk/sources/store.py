@@ -66,17 +66,17 @@ def cluster_by_day(df: DataFrame) -> DataFrame:
     """Shuffle rows so each day lands in few tasks before a day-partitioned write.
 
     Rows are hashed on the day plus a salt taken from a hash of the row key,
-    with `shuffle.partitions / 64` salt values: locally that is one task per
-    day, on a large cluster a hot day is split over many tasks.  Without this
-    every task would write one small file into every day folder.  The
-    partition count is given explicitly: left to adaptive coalescing, a small
-    table collapses into one task that writes every day folder in turn.
+    with `shuffle.partitions / 64` salt values (at least two): locally a day
+    goes to one or two tasks, on a large cluster a hot day is split over many.
+    Without this every task would write one small file into every day folder.
+    The partition count is explicit and the salt keeps the exchange distinct
+    from an upstream grouping by day; otherwise the optimizer reuses that
+    grouping's exchange, adaptive execution coalesces it for a small table,
+    and a single task ends up writing every day folder in turn.
     """
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    salts = max(1, parts // PARTITIONS_PER_DAY_DIVISOR)
-    if salts == 1:
-        return df.repartition(parts, "day")
+    salts = max(2, parts // PARTITIONS_PER_DAY_DIVISOR)
     key = next((c for c in ("_id", "id", "drop_id") if c in df.columns), None)
     basis = F.xxhash64(F.col(key)) if key else F.xxhash64(*[F.col(c) for c in df.columns])
     return df.repartition(parts, "day", F.pmod(basis, F.lit(salts)))
