@@ -25,11 +25,17 @@ def id_cad_links(raw_calls: DataFrame) -> DataFrame:
 
 
 def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: labels flow id -> number -> id, then each id also takes its
+    label's own label (pointer jumping), so a long chain of shared numbers
+    settles in a number of rounds logarithmic in its length."""
     cad_labels = links.join(labels, "id").groupBy("cad_number").agg(F.min("label").alias("label"))
     via_cads = links.join(cad_labels, "cad_number").groupBy("id").agg(F.min("label").alias("cand"))
-    return (
-        labels.join(via_cads, "id", "left")
-        .select("id", F.least("label", F.coalesce("cand", "label")).alias("label"))
+    stepped = labels.join(via_cads, "id", "left").select(
+        "id", F.least("label", F.coalesce("cand", "label")).alias("label")
+    )
+    jumps = stepped.select(F.col("id").alias("label"), F.col("label").alias("jump"))
+    return stepped.join(jumps, "label", "left").select(
+        "id", F.least("label", F.coalesce("jump", "label")).alias("label")
     )
 
 
