@@ -446,3 +446,23 @@ def daily_call_volume_model_job(spark, tables_dir):
     return models.daily_call_volume_model(
         _docs(spark, tables_dir), base.daily_weather_rows(spark, tables_dir), _hourly(spark, tables_dir)
     )
+
+
+# --- quarantine and reports --------------------------------------------------------
+
+
+def call_rejects_job(spark, tables_dir):
+    """Landed call rows whose received time cannot be read, with the reason."""
+    rejects = parse_call_records(tables.dispatch_calls(spark, tables_dir)).rejects
+    return rejects.select("id", "cad_number", "received_datetime", "landing_day", "source_file", "row_in_file", "reason")
+
+
+def weather_rejects_job(spark, tables_dir):
+    """Weather responses that failed or are not one complete JSON object."""
+    return parse_weather_drops(tables.weather_drops(spark, tables_dir)).rejects
+
+
+def amendment_report_job(spark, tables_dir):
+    """Amendments that failed or named no document existing at their turn."""
+    _, report = changes.apply_amendments(_docs(spark, tables_dir), tables.call_amendments(spark, tables_dir))
+    return report

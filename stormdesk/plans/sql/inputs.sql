@@ -28,7 +28,7 @@ responses AS (
         drop_id, landing_day, request_start, fetched_at, file_name,
         from_json(content, '{"results":[{"date":"VARCHAR","datatype":"VARCHAR","station":"VARCHAR","attributes":"VARCHAR","value":"DOUBLE"}]}').results AS results
     FROM weather_drops
-    WHERE http_status = 200 AND json_valid(content) AND json_type(content) = 'OBJECT'
+    WHERE http_status = 200 AND CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' ELSE false END
 ),
 readings AS (
     SELECT
