@@ -116,3 +116,23 @@ def test_amendment_queue_matches_a_sequential_replay(spark, docs, seed):
         assert [r["value"] for r in got[k]["weather"]] == [r["value"] for r in e["weather"]]
     failed = {r["amend_id"] for r in report.where("status = 'failed'").collect()}
     assert failed == {r[0] for r in rows if r[3] == "set_field" and r[5] == "bad time"}
+
+
+def test_latest_versions_merge_order_does_not_matter(spark):
+    rows = fixture.raw_call_rows() + fixture.raw_call_rows(
+        [("101", "C1", "2023-01-14T08:00:00.000", "2023-01-14T09:00:00.000", "TRAFFIC STOP", "CITATION",
+          "False", "North")], folder_day=16) + fixture.raw_call_rows(
+        [("101", "C1", "2023-01-14T08:00:00.000", "", "TRAFFIC STOP", "ARREST", "False", "North")], folder_day=19)
+    calls, _ = fixture.frames(spark, calls=rows)
+    typed = parse_call_records(calls).rows
+    all_at_once = changes.upsert_latest_versions(None, typed)
+    days = sorted({r["day"] for r in typed.select("day").collect()})
+    table = None
+    for d in days:
+        table = changes.upsert_latest_versions(table, typed.where(F.col("day") == F.lit(d)))
+    again = changes.upsert_latest_versions(table, typed.where(F.col("day") == F.lit(days[2])))
+    def key(df):
+        return sorted(tuple(r) for r in df.select("id", "day", "call_type_final_desc").collect())
+
+    assert key(all_at_once) == key(table) == key(again)
+    assert all_at_once.where(F.col("id") == "101").first()["call_type_final_desc"] == "ARREST"
