@@ -29,6 +29,7 @@ from stormdesk.operators import (
 from stormdesk.operators.enrich import DOCUMENT_COLUMNS
 from stormdesk.operators.parse import parse_call_records, parse_weather_drops
 from stormdesk.plans import base
+from stormdesk.plans.backfill import backfill
 from stormdesk.sources import landing as landing_io
 from stormdesk.sources import store, tables
 
@@ -93,8 +94,6 @@ def backfill_run_dates_job(
     last_run: dt.date = dt.date(2022, 7, 14), calls_root: str | None = None,
     weather_root: str | None = None,
 ) -> DataFrame:
-    from stormdesk.plans.backfill import backfill
-
     return backfill(spark, tables_dir, first_run, last_run, calls_root, weather_root)
 
 
@@ -299,9 +298,7 @@ def upsert_latest_call_versions_job(spark, tables_dir):
 def filter_calls_job(spark, tables_dir, start=dt.date(2022, 3, 1), end=dt.date(2022, 5, 31),
                      types=("TRAFFIC STOP", "NOISE NUISANCE", "THEFT"),
                      neighborhoods=("Harbor Flats", "Cedar Hill", "Mill Bend")):
-    from stormdesk.operators.documents import filter_calls
-
-    return filter_calls(_docs(spark, tables_dir), start, end, types, neighborhoods).select(
+    return docq.filter_calls(_docs(spark, tables_dir), start, end, types, neighborhoods).select(
         "_id", "received_datetime", "call_type_original_desc", "analysis_neighborhood"
     )
 

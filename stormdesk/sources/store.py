@@ -21,18 +21,6 @@ PARTITIONS_PER_DAY_DIVISOR = 64
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def workspace(spark: SparkSession) -> str:
     """The shared folder for tables the jobs write.
 
