@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the queries return.
 
-Each `sql/<query>.sql` file holds the final SELECT of one query; shared
+Each `sql/<query>.sql` file holds the final SELECT of one query (those
+returning arrays of readings are in `sql/nested/`); shared
 inputs (typed calls, daily reading lists, stored documents) are common table
 expressions in `sql/inputs.sql`, prepended to every query.  Views named after
 the landed tables must exist.  Used by the tests to check the Spark plans.
@@ -14,7 +15,10 @@ _SQL = resources.files("stormdesk.plans") / "sql"
 
 
 def _read(name: str) -> str:
-    return (_SQL / f"{name}.sql").read_text()
+    path = _SQL / f"{name}.sql"
+    if not path.is_file():
+        path = _SQL / "nested" / f"{name}.sql"
+    return path.read_text()
 
 
 def query_sql(name: str) -> str:
@@ -29,9 +33,15 @@ def with_inputs(body: str) -> str:
     return inputs.rstrip(",") + "\n" + body
 
 
-def names() -> list[str]:
-    return sorted(p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name != "inputs.sql")
+def names(nested: bool = False) -> list[str]:
+    """Queries with reference SQL; with `nested`, also those returning arrays
+    of readings (kept in `sql/nested/`)."""
+    found = [p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name != "inputs.sql"]
+    if nested:
+        found += [p.name[:-4] for p in (_SQL / "nested").iterdir() if p.name.endswith(".sql")]
+    return sorted(found)
 
 
 def all_sql() -> dict[str, str]:
+    """SQL of the queries whose results are plain columns or lists of text."""
     return {n: query_sql(n) for n in names()}
