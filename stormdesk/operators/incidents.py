@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormdesk.sources.store import write_version
+from stormdesk.sources.store import fresh_path, remove_own_folder, write_version
 
 MAX_ROUNDS = 100
 
@@ -64,13 +64,20 @@ def incident_groups(raw_calls: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
 def _propagate(links: DataFrame, max_rounds: int) -> DataFrame:
     spark = links.sparkSession
     labels = links.select("id").distinct().withColumn("label", F.col("id"))
+    written: str | None = None
     for _ in range(max_rounds):
-        nxt = write_version(_round(links, labels), spark, "incident_labels")
+        path = fresh_path(spark, "incident_labels")
+        _round(links, labels).write.parquet(path)
+        nxt = spark.read.parquet(path)
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")
         )
-        labels = nxt
-        if changed.isEmpty():
+        settled = changed.isEmpty()
+        if written is not None:
+            # The previous round's labels are no longer read by anything.
+            remove_own_folder(spark, written)
+        labels, written = nxt, path
+        if settled:
             break
     else:
         raise RuntimeError(f"incident groups did not settle in {max_rounds} rounds")

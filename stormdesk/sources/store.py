@@ -89,6 +89,17 @@ def append_documents(docs: DataFrame, path: str) -> None:
     write_by_day(docs, path, "append")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run.
+
+    Only for intermediate tables a job created under `fresh_path` and no
+    longer reads; never for paths that came from callers or settings.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def write_version(
     docs: DataFrame, spark: SparkSession, kind: str = "documents", by_day: bool = True
 ) -> DataFrame:
