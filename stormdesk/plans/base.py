@@ -23,7 +23,14 @@ def daily_weather_rows(spark: SparkSession, tables_dir: str, datatype: str = "PR
 
 
 def store_path(spark: SparkSession, tables_dir: str) -> str:
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    """The working document store of this application for a tables folder.
+
+    Keyed by the application id too, so two applications sharing a workspace
+    never append to the same store at once.  A long-lived store is loaded
+    with `load_documents` at a path of the caller's choosing.
+    """
+    app = spark.sparkContext.applicationId
+    key = hashlib.sha1(f"{app}|{tables_dir.rstrip('/')}".encode()).hexdigest()[:16]
     return f"{store.workspace(spark)}/stormdesk/documents/{key}"
 
 
