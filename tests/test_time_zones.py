@@ -21,7 +21,7 @@ def test_hour_of_ignores_the_session_zone(spark):
 
 
 def test_queries_agree_across_zones_and_partition_counts(spark):
-    names = ["daily_call_type_weather", "hourly_city_weather", "weekday_hour_call_profile",
+    names = ["daily_call_type_weather", "hourly_city_weather", "weather_at_hour", "weekday_hour_call_profile",
              "monthly_call_trend", "call_resolution_times", "station_daily_precip_check"]
     folder = sf_dir("sf0.001")
     base = {n: getattr(jobs, f"{n}_job")(spark, folder).collect() for n in names}
