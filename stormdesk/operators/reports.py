@@ -189,13 +189,14 @@ def weekday_hour_call_profile(docs: DataFrame) -> DataFrame:
     )
 
 
-def open_minutes(docs: DataFrame) -> DataFrame:
+def open_minutes(docs: DataFrame, *keep: str) -> DataFrame:
     """Closed calls (close not before receipt) with `call_type` (canonical) and
-    `minutes` from receipt to close."""
+    `minutes` from receipt to close, after any `keep` columns."""
     micros = F.timestamp_diff("MICROSECOND", F.col("received_datetime"), F.col("close_datetime"))
     return docs.where(
         F.col("close_datetime").isNotNull() & (F.col("close_datetime") >= F.col("received_datetime"))
     ).select(
+        *keep,
         canonical_type(F.col("call_type_original_desc")).alias("call_type"),
         (micros / F.lit(60_000_000.0)).alias("minutes"),
     )
@@ -214,6 +215,26 @@ def call_resolution_times(docs: DataFrame) -> DataFrame:
     )
 
 
+def resolution_minutes_by_condition(with_weather: DataFrame) -> DataFrame:
+    """Per sky condition at the received hour: closed calls, mean and max
+    minutes from receipt to close.
+
+    Takes documents already joined to the city hourly weather; calls of hours
+    with no observed condition form the NULL group.  A partial aggregate per
+    condition runs before the exchange, so one busy condition never gathers
+    its rows into a single task.
+    """
+    return (
+        open_minutes(with_weather, "sky_condition")
+        .groupBy("sky_condition")
+        .agg(
+            F.count("*").alias("calls"),
+            F.avg("minutes").alias("mean_minutes"),
+            F.max("minutes").alias("max_minutes"),
+        )
+    )
+
+
 def sensitive_share_by_neighborhood(docs: DataFrame) -> DataFrame:
     """Per neighbourhood: calls, sensitive calls and their share."""
     return (

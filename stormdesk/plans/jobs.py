@@ -388,6 +388,11 @@ def call_resolution_times_job(spark, tables_dir):
     return reports.call_resolution_times(_docs(spark, tables_dir))
 
 
+def resolution_minutes_by_condition_job(spark, tables_dir):
+    joined = hw.attach_hourly_weather(_docs(spark, tables_dir), _hourly(spark, tables_dir))
+    return reports.resolution_minutes_by_condition(joined)
+
+
 def sensitive_share_by_neighborhood_job(spark, tables_dir):
     return reports.sensitive_share_by_neighborhood(_docs(spark, tables_dir))
 
