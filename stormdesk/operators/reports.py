@@ -87,6 +87,65 @@ def wet_day_call_effect(daily_calls: DataFrame) -> DataFrame:
     )
 
 
+def day_classes(daily: DataFrame) -> DataFrame:
+    """Wet or dry class of each day with a non-null reading, with the number
+    of days of each class on every row.
+
+    The table has one row per calendar day, so the class counts are taken
+    with a window over the whole table and the result is small enough to
+    broadcast however many calls there are.
+    """
+    precip_max = F.array_max(_values(F.col("weather")))
+    everywhere = Window.partitionBy()
+    return (
+        daily.where(precip_max.isNotNull())
+        .select("day", F.when(precip_max > 0, "wet").otherwise("dry").alias("day_class"))
+        .withColumns(
+            {
+                "wet_days": F.count_if(F.col("day_class") == "wet").over(everywhere),
+                "dry_days": F.count_if(F.col("day_class") == "dry").over(everywhere),
+            }
+        )
+    )
+
+
+def neighborhood_wet_day_effect(daily: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per neighbourhood: mean stored calls per wet and per dry folder day and
+    their ratio.
+
+    A mean divides the class's calls by all days of that class, so days on
+    which a neighbourhood had no call count as zero.  Calls of days without
+    a reading are left out, as are calls without a neighbourhood.  Counts are
+    combined per neighbourhood before the exchange, so a neighbourhood holding
+    a large share of the calls adds one row per task to the shuffle.
+    """
+    classes = F.broadcast(day_classes(daily))
+    per = (
+        _with_neighborhood(docs)
+        .select("analysis_neighborhood", "day")
+        .join(classes, "day")
+        .groupBy("analysis_neighborhood")
+        .agg(
+            F.max("wet_days").alias("wet_days"),
+            F.max("dry_days").alias("dry_days"),
+            F.count_if(F.col("day_class") == "wet").alias("wet_calls"),
+            F.count_if(F.col("day_class") == "dry").alias("dry_calls"),
+        )
+    )
+    wet_mean = F.try_divide(F.col("wet_calls").cast("double"), F.col("wet_days"))
+    dry_mean = F.try_divide(F.col("dry_calls").cast("double"), F.col("dry_days"))
+    return per.select(
+        "analysis_neighborhood",
+        "wet_days",
+        "dry_days",
+        "wet_calls",
+        "dry_calls",
+        wet_mean.alias("wet_mean_calls"),
+        dry_mean.alias("dry_mean_calls"),
+        F.when(dry_mean > 0, wet_mean / dry_mean).alias("wet_dry_ratio"),
+    )
+
+
 def canonical_call_types(calls: DataFrame) -> DataFrame:
     """Every raw original-type text with its canonical form and row count."""
     return (

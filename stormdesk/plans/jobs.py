@@ -356,6 +356,10 @@ def wet_day_call_effect_job(spark, tables_dir):
     return reports.wet_day_call_effect(daily_calls_with_precipitation_job(spark, tables_dir))
 
 
+def neighborhood_wet_day_effect_job(spark, tables_dir):
+    return reports.neighborhood_wet_day_effect(base.daily_weather_rows(spark, tables_dir), _docs(spark, tables_dir))
+
+
 def canonical_call_types_job(spark, tables_dir):
     return reports.canonical_call_types(base.typed_calls(spark, tables_dir))
 
