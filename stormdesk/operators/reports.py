@@ -146,6 +146,33 @@ def neighborhood_wet_day_effect(daily: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def precipitation_type_shift(daily: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per canonical original type: its share of the calls of wet folder days
+    and of dry folder days, and the change between them.
+
+    Calls without a type form the NULL group, so the shares of a class sum to
+    one.  Calls of days without a reading are left out.  The class totals
+    are taken over the aggregated rows, one per type, after the per-type
+    counts are combined map-side.
+    """
+    classes = F.broadcast(day_classes(daily).select("day", "day_class"))
+    per = (
+        docs.select(canonical_type(F.col("call_type_original_desc")).alias("call_type"), "day")
+        .join(classes, "day")
+        .groupBy("call_type")
+        .agg(
+            F.count_if(F.col("day_class") == "wet").alias("wet_calls"),
+            F.count_if(F.col("day_class") == "dry").alias("dry_calls"),
+        )
+    )
+    everywhere = Window.partitionBy()
+    wet_share = F.try_divide(F.col("wet_calls").cast("double"), F.sum("wet_calls").over(everywhere))
+    dry_share = F.try_divide(F.col("dry_calls").cast("double"), F.sum("dry_calls").over(everywhere))
+    return per.select(
+        "call_type", "wet_calls", "dry_calls", wet_share.alias("wet_share"), dry_share.alias("dry_share")
+    ).withColumn("share_shift", F.col("wet_share") - F.col("dry_share"))
+
+
 def canonical_call_types(calls: DataFrame) -> DataFrame:
     """Every raw original-type text with its canonical form and row count."""
     return (

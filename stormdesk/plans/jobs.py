@@ -360,6 +360,10 @@ def neighborhood_wet_day_effect_job(spark, tables_dir):
     return reports.neighborhood_wet_day_effect(base.daily_weather_rows(spark, tables_dir), _docs(spark, tables_dir))
 
 
+def precipitation_type_shift_job(spark, tables_dir):
+    return reports.precipitation_type_shift(base.daily_weather_rows(spark, tables_dir), _docs(spark, tables_dir))
+
+
 def canonical_call_types_job(spark, tables_dir):
     return reports.canonical_call_types(base.typed_calls(spark, tables_dir))
 
