@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormdesk.functions import canonical_type
-from stormdesk.operators.weather import chosen_responses
+from stormdesk.operators.weather import COLLECTION_END, COLLECTION_START, chosen_responses
 
 
 def _rdate() -> Column:
@@ -173,6 +173,57 @@ def precipitation_type_shift(daily: DataFrame, docs: DataFrame) -> DataFrame:
     ).withColumn("share_shift", F.col("wet_share") - F.col("dry_share"))
 
 
+def hourly_precipitation(drops: DataFrame) -> DataFrame:
+    """City precipitation per hour: the mean of the stations' hourly (HPCP)
+    values in the chosen responses, over the collection period.
+
+    Readings come from each chosen response's own request day, as in the
+    daily lists; NULL values are left out.  The exploded readings are
+    aggregated per hour with a map-side partial aggregate, leaving one row
+    per calendar hour.
+    """
+    chosen = chosen_responses(drops).where(
+        F.col("request_start").between(F.lit(COLLECTION_START), F.lit(COLLECTION_END))
+    )
+    readings = chosen.select("request_start", F.explode("readings.reading").alias("r")).where(
+        (F.col("r.datatype") == "HPCP")
+        & (F.to_date(F.col("r.date")) == F.col("request_start"))
+        & F.col("r.value").isNotNull()
+    )
+    return readings.groupBy(F.date_trunc("hour", F.col("r.date")).alias("hour")).agg(
+        F.avg("r.value").alias("precip_mm")
+    )
+
+
+def hourly_rain_call_lag(rain: DataFrame, docs: DataFrame, max_lag: int = 3) -> DataFrame:
+    """How calls in an hour follow the rain of the same and earlier hours.
+
+    For each lag of 0 to `max_lag` hours: the hours having both calls and a
+    precipitation value `lag` hours before, the Pearson correlation of calls
+    and that precipitation (NULL for fewer than two hours or a constant
+    series), the wet hours among them and the mean calls after wet and after
+    dry hours.  Calls and rain are both reduced to one row per hour before
+    the lags are formed, so the work after that grows with the calendar, not
+    with the calls.
+    """
+    calls = docs.groupBy(F.date_trunc("hour", F.col("received_datetime")).alias("hour")).agg(
+        F.count("*").alias("calls")
+    )
+    lagged = rain.select(
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_hours"), "hour", "precip_mm"
+    ).withColumn("hour", F.col("hour") + F.make_dt_interval(hours=F.col("lag_hours")))
+    pairs = lagged.join(calls, "hour")
+    wet = F.col("precip_mm") > 0
+    corr = F.try_divide(F.covar_samp("precip_mm", "calls"), F.stddev_samp("precip_mm") * F.stddev_samp("calls"))
+    return pairs.groupBy("lag_hours").agg(
+        F.count("*").alias("hours"),
+        F.when(F.count("*") >= 2, corr).alias("correlation"),
+        F.count_if(wet).alias("wet_hours"),
+        F.avg(F.when(wet, F.col("calls"))).alias("wet_mean_calls"),
+        F.avg(F.when(F.col("precip_mm") == 0, F.col("calls"))).alias("dry_mean_calls"),
+    )
+
+
 def canonical_call_types(calls: DataFrame) -> DataFrame:
     """Every raw original-type text with its canonical form and row count."""
     return (

@@ -364,6 +364,11 @@ def precipitation_type_shift_job(spark, tables_dir):
     return reports.precipitation_type_shift(base.daily_weather_rows(spark, tables_dir), _docs(spark, tables_dir))
 
 
+def hourly_rain_call_lag_job(spark, tables_dir, max_lag: int = 3):
+    rain = reports.hourly_precipitation(tables.weather_drops(spark, tables_dir))
+    return reports.hourly_rain_call_lag(rain, _docs(spark, tables_dir), max_lag)
+
+
 def canonical_call_types_job(spark, tables_dir):
     return reports.canonical_call_types(base.typed_calls(spark, tables_dir))
 
