@@ -372,6 +372,25 @@ def resolution_minutes_by_condition(with_weather: DataFrame) -> DataFrame:
     )
 
 
+def type_resolution_by_condition(with_weather: DataFrame) -> DataFrame:
+    """Per sky condition at the received hour and canonical original type:
+    closed calls, mean and max minutes from receipt to close.
+
+    NULL conditions and NULL types are groups of their own.  Counts and sums
+    are combined map-side, so a type holding a large share of the calls
+    sends one partial row per task to the exchange.
+    """
+    return (
+        open_minutes(with_weather, "sky_condition")
+        .groupBy("sky_condition", "call_type")
+        .agg(
+            F.count("*").alias("calls"),
+            F.avg("minutes").alias("mean_minutes"),
+            F.max("minutes").alias("max_minutes"),
+        )
+    )
+
+
 def sensitive_share_by_neighborhood(docs: DataFrame) -> DataFrame:
     """Per neighbourhood: calls, sensitive calls and their share."""
     return (

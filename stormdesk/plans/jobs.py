@@ -406,6 +406,11 @@ def resolution_minutes_by_condition_job(spark, tables_dir):
     return reports.resolution_minutes_by_condition(joined)
 
 
+def type_resolution_by_condition_job(spark, tables_dir):
+    joined = hw.attach_hourly_weather(_docs(spark, tables_dir), _hourly(spark, tables_dir))
+    return reports.type_resolution_by_condition(joined)
+
+
 def sensitive_share_by_neighborhood_job(spark, tables_dir):
     return reports.sensitive_share_by_neighborhood(_docs(spark, tables_dir))
 
