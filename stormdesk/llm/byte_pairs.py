@@ -3,28 +3,24 @@
 from __future__ import annotations
 
 import base64
-import json
 import os
-import pickle
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormdesk.llm.frames import slices, table, with_columns, with_fields
-from stormdesk.llm.pretokens import byte_characters, merge, split, units
+from stormdesk.llm.pretokens import merge, merge_table, split, units
 
-# Text whose distinct words are encoded together, and stretches of text per returned batch.
-BLOCK_BYTES = 24 << 20
-BATCH_UNITS = 1 << 20
-# Buckets of the rank map; a power of two. Each holds one entry or none, mostly.
-BUCKETS = 1 << 16
-# The fold's time grows with the square of a word's length; longer words are merged with a heap.
-FOLDED_BYTES = 64
+# Text encoded and ids decoded at a time, and distinct stretches that a worker remembers.
+BATCH_BYTES = 8 << 20
+BATCH_IDS = 4 << 20
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,129 +29,106 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _rank_map(ranks: dict[str, int]) -> Column:
-    """A literal map of the ranks, dealt into buckets by hash, since Spark searches a map from its start."""
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for token, rank in ranks.items():
-        buckets[xxhash.xxh64_intdigest(token.encode(), 42) & (BUCKETS - 1)][token] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"), ensure_ascii=False)), "array<map<string,int>>")
-
-
-def _encoded(word: Column, ranks: Column) -> Column:
-    """The ids of one word, given as a character for each byte.
-
-    A word of the vocabulary is one token. Else a fold over its bytes merges,
-    in each step, the first of the neighbours whose joined rank is lowest.
-    """
-
-    def rank(token: Column) -> Column:
-        return F.element_at(F.get(ranks, F.xxhash64(token).bitwiseAND(BUCKETS - 1).cast("int")), token)
-
-    def given(value: Column, use) -> Column:
-        return F.get(F.transform(F.array(value), use), F.lit(0))
-
-    def step(parts: Column, _: Column) -> Column:
-        joined = F.zip_with(parts, F.slice(parts, F.lit(2), F.size(parts)), lambda a, b: rank(F.concat(a, b)))
-        lowest = given(joined, lambda r: F.array_position(r, F.array_min(r)).cast("int"))
-        return given(lowest, lambda at: F.when(at.isNull(), parts).otherwise(F.concat(
-            F.slice(parts, F.lit(1), at - 1),
-            F.array(F.concat(F.get(parts, at - 1), F.get(parts, at))),
-            F.slice(parts, at + 2, F.size(parts)),
-        )))
-
-    letters = F.split(word, "")
-    merged = F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 1), letters, step)
-    return F.transform(F.when(rank(word).isNotNull(), F.array(word)).otherwise(merged), rank)
+class _Encoder(dict):
+    """The ids of a stretch of text, as the bytes of an int32 array, by the stretch."""
+
+    def __init__(self, ranks: dict[bytes, int], table: dict[int, int]):
+        super().__init__()
+        self.ranks, self.table = ranks, table
+        self.letters = [ranks[bytes([b])] for b in range(256)]
+        self.pieces: dict[str, bytes] = {}
+
+    def __missing__(self, stretch: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+            self.pieces.clear()
+        found = b""
+        for piece in split(stretch):
+            known = self.pieces.get(piece)
+            if known is None:
+                known = self.pieces[piece] = array("i", self.merged(piece.encode())).tobytes()
+            found += known
+        self[stretch] = found
+        return found
+
+    def merged(self, word: bytes) -> list[int]:
+        """A word of the vocabulary is one token; else its bytes are merged by rank."""
+        known = self.ranks.get(word)
+        if known is not None:
+            return [known]
+        letters = self.letters
+        symbols = [letters[b] for b in word]
+        merge(symbols, self.table)
+        return [s for s in symbols if s >= 0]
+
+
+def _table(ranks: dict[bytes, int]) -> dict[int, int]:
+    """Every two tokens that are a token when joined; its rank is also its id."""
+    return merge_table(
+        (ranks[token[:cut]], ranks[token[cut:]], rank, rank)
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    )
 
 
 def _spread(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of a ragged array one after another, and the size of each."""
+    """Rows of a ragged array one after another, and where each starts and ends."""
     sizes = np.diff(bounds)[rows]
-    shift = np.repeat(bounds[rows] - (np.cumsum(sizes) - sizes), sizes)
-    return values[shift + np.arange(len(shift))], sizes
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    place = np.repeat(bounds[rows] - ends[:-1], sizes)
+    place += np.arange(len(place))
+    return values[place], ends
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of each text as an array of int; a null or empty text has none.
 
-    Documents are taken in blocks. The distinct words of a block are encoded
-    once, by Spark's own array functions, and their ids are then put in the
-    place of the words; no row is shuffled. Special tokens have no meaning here.
+    The distinct stretches of a batch are encoded once and their ids put in
+    the place of the stretches; no row is shuffled. Special tokens have no
+    meaning here. A column named `ids` is replaced.
     """
-    characters = byte_characters()
-    named = {"".join(characters[b] for b in token): rank for token, rank in ranks.items()}
-    shared = docs.sparkSession.sparkContext.broadcast(named)
-
-    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        alphabet = dict(enumerate(byte_characters()))
-        for batch in slices(batches, text, BLOCK_BYTES):
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, _table(ranks)))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _Encoder(*shared.value)
+        for batch in slices(batches, text, BATCH_BYTES):
             names, codes, bounds = units(batch.column(text))
-            words: dict[str, int] = {}
-            long: dict[int, list[int]] = {}
-            pieces, edges = [], [0]
-            for name in names:
-                for piece in split(name):
-                    number = words.setdefault(piece, len(words))
-                    pieces.append(number)
-                edges.append(len(pieces))
-            shown = [piece.encode().decode("latin-1").translate(alphabet) for piece in words]
-            for number, word in enumerate(shown):
-                if len(word) > FOLDED_BYTES:
-                    symbols = list(word)
-                    if word not in known:
-                        merge(symbols, lambda pair: known.get(pair[0] + pair[1]))
-                    else:
-                        symbols = [word]
-                    long[number] = [known[s] for s in symbols if s is not None]
-                    shown[number] = ""
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema) as stream:
-                stream.write_batch(batch)
-            parts = codes.astype(np.int32), bounds, np.array(pieces, np.int32), np.array(edges), long
-            yield pa.RecordBatch.from_pydict({
-                "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                "parts": pa.array([pickle.dumps(parts)], pa.binary()),
-                "words": pa.array([shown], pa.list_(pa.string())),
-            })
+            encoded = [encoder[name] for name in names]
+            starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int64)
+            values, ends = _spread(np.frombuffer(b"".join(encoded), np.int32), starts, codes)
+            column = pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(values, pa.int32()))
+            yield with_columns(batch, {ids: column})
+
+    return docs.mapInArrow(fill, with_fields(docs.schema, [T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+
+
+def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add the bytes that each array of ids stands for: the pieces of the vocabulary joined in order.
+
+    Null ids arrays give no bytes. Ids that the vocabulary lacks fail.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in batches:
-            for row in range(len(held)):
-                codes, bounds, pieces, edges, long = pickle.loads(held.column("parts")[row].as_py())
-                encoded = held.column("encoded")[row].values
-                tokens = encoded.flatten().to_numpy().astype(np.int32)
-                ends = np.concatenate([[0], np.cumsum(encoded.value_lengths().to_numpy())]).astype(np.int64)
-                if long:
-                    numbers = np.split(tokens, ends[1:-1])
-                    for number, own in long.items():
-                        numbers[number] = np.array(own, np.int32)
-                    tokens, ends = np.concatenate(numbers), np.concatenate([[0], np.cumsum([len(x) for x in numbers])])
-                by_unit, sizes = _spread(tokens, ends, pieces)
-                starts = np.concatenate([[0], np.cumsum(sizes)])[edges]
-                source = next(iter(pa.ipc.open_stream(held.column("rows")[row].as_py())))
-                first = 0
-                while first < len(source):
-                    last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BATCH_UNITS, "right")) - 1)
-                    values, sizes = _spread(by_unit, starts, codes[bounds[first] : bounds[last]])
-                    place = np.concatenate([[0], np.cumsum(sizes)])[bounds[first : last + 1] - bounds[first]]
-                    column = pa.ListArray.from_arrays(pa.array(place, pa.int32()), pa.array(values, pa.int32()))
-                    yield with_columns(source.slice(first, last - first), {ids: column})
-                    first = last
-
-    blocks = docs.mapInArrow(block, "rows binary, parts binary, words array<string>")
-    rank_map = _rank_map(named)
-    encoded = blocks.select("rows", "parts", F.transform("words", lambda w: _encoded(w, rank_map)).alias("encoded"))
-    return encoded.mapInArrow(fill, with_fields(docs.schema, [T.StructField(ids, T.ArrayType(T.IntegerType()))]))
-
-
-def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that an array of ids stands for: the pieces of the vocabulary joined in order."""
-    pieces = [""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = token.hex()
-    known = F.from_json(F.lit(json.dumps(pieces, separators=(",", ":"))), "array<string>")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(known, i)), ""))
+        pieces = [b""] * (max(shared.value.values()) + 1)
+        for token, rank in shared.value.items():
+            pieces[rank] = token
+        starts = np.concatenate([[0], np.cumsum([len(piece) for piece in pieces])])
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        for batch in batches:
+            first, sizes = 0, pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
+            total = np.concatenate([[0], np.cumsum(sizes)])
+            while first < len(batch):
+                last = max(first + 1, int(np.searchsorted(total, total[first] + BATCH_IDS, "right")) - 1)
+                part = batch.slice(first, last - first)
+                values, ends = _spread(data, starts, part.column(ids).flatten().to_numpy())
+                edges = pa.array(ends[total[first : last + 1] - total[first]], pa.int32())
+                buffers = [None, edges.buffers()[1], pa.py_buffer(values)]
+                yield with_columns(part, {decoded: pa.BinaryArray.from_buffers(pa.binary(), len(part), buffers)})
+                first = last
+
+    return docs.mapInArrow(fill, with_fields(docs.schema, [T.StructField(decoded, T.BinaryType())]))
 
 
 def encoded_documents(
@@ -166,12 +139,12 @@ def encoded_documents(
     `tokenizers` is the folder of vocabulary files, TOKENIZER_DIR if not given.
     """
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], vocabulary))
-    encoded = encode(docs.select("doc_id", "text"), ranks)
-    return encoded.select(
+    encoded = encode(docs.select("doc_id", "text"), ranks).drop("text")
+    return decode(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

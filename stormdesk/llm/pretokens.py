@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections.abc import Callable
+from collections.abc import Iterable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -80,32 +80,48 @@ def units(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return names, codes, bounds
 
 
-def merge(symbols: list[str], rank: Callable[[tuple[str, str]], int | None]) -> int:
+def merge_table(pairs: Iterable[tuple[int, int, int, int]]) -> dict[int, int]:
+    """The merges of a vocabulary, packed for `merge`, from (left, right, rank, joined symbol).
+
+    Symbols and ranks are numbers below 2**20.
+    """
+    return {left << 20 | right: rank << 20 | joined for left, right, rank, joined in pairs}
+
+
+def merge(symbols: list[int], table: dict[int, int]) -> int:
     """Join neighbouring symbols, the lowest rank first and the leftmost among equals.
 
     `symbols` is changed in place: a joined symbol stays at its first place
-    and leaves None at the others. Returns the number of merges. A heap holds
+    and leaves -1 at the others. Returns the number of merges. A heap holds
     the pairs and a linked list the neighbours, so the time grows with
     n log n for n symbols.
     """
-    size = len(symbols)
+    size, rank = len(symbols), table.get
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    heap = [(r, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if (r := rank(pair)) is not None]
-    heapq.heapify(heap)
+    pairs = [rank(a << 20 | b, -1) for a, b in zip(symbols, symbols[1:])]
+    pairs.append(-1)
+    heap = [pair << 32 | i for i, pair in enumerate(pairs) if pair >= 0]
+    heapify(heap)
     merges = 0
     while heap:
-        _, i, pair = heapq.heappop(heap)
-        j = after[i]
-        if j >= size or symbols[i] != pair[0] or symbols[j] != pair[1]:
+        lowest = heappop(heap)
+        i, pair = lowest & 0xFFFFFFFF, lowest >> 32
+        if pairs[i] != pair:
             continue  # one of the two has been joined since
-        symbols[i], symbols[j] = pair[0] + pair[1], None
         merges += 1
-        k = after[i] = after[j]
-        if k < size:
-            before[k] = i
-        for left, right in ((before[i], i), (i, k)):
-            if left >= 0 and right < size:
-                new = symbols[left], symbols[right]
-                if (r := rank(new)) is not None:
-                    heapq.heappush(heap, (r, left, new))
+        joined = symbols[i] = pair & 0xFFFFF
+        gone = after[i]
+        symbols[gone] = pairs[gone] = pairs[i] = -1
+        right = after[i] = after[gone]
+        if right < size:
+            before[right] = i
+            new = rank(joined << 20 | symbols[right])
+            if new is not None:
+                pairs[i] = new
+                heappush(heap, new << 32 | i)
+        left = before[i]
+        if left >= 0:
+            new = pairs[left] = rank(symbols[left] << 20 | joined, -1)
+            if new >= 0:
+                heappush(heap, new << 32 | left)
     return merges

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormdesk.llm.frames import slices, table, with_columns, with_fields
-from stormdesk.llm.pretokens import byte_characters, merge, split, units
+from stormdesk.llm.pretokens import byte_characters, merge, merge_table, split, units
 
 # Distinct words whose counts a worker remembers between batches.
 REMEMBERED = 500_000
@@ -32,13 +32,17 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str
     """
     with open(tokenizer, encoding="utf-8") as file:
         model = json.load(file)
-    pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["model"]["merges"]]
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
+    symbols = {character: n for n, character in enumerate(byte_characters())}
+    for left, right in pairs:
+        symbols.setdefault(left + right, len(symbols))
+    merges = merge_table((symbols[a], symbols[b], n, symbols[a + b]) for n, (a, b) in enumerate(pairs))
     special = [t["content"] for t in model["added_tokens"]]
-    shared = docs.sparkSession.sparkContext.broadcast(({pair: n for n, pair in enumerate(pairs)}, special))
+    shared = docs.sparkSession.sparkContext.broadcast((merges, special))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, marks = shared.value
-        counter = _Counter(ranks)
+        merges, marks = shared.value
+        counter = _Counter(merges)
         for batch in slices(batches, text, BATCH_BYTES):
             yield with_columns(batch, {count: pa.array(_counts(batch.column(text), counter, marks))})
 
@@ -48,10 +52,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", count: str
 class _Counter(dict):
     """Tokens of a stretch of text, by the stretch."""
 
-    def __init__(self, ranks: dict[tuple[str, str], int]):
+    def __init__(self, merges: dict[int, int]):
         super().__init__()
-        self.rank = ranks.get
-        self.characters = byte_characters()
+        self.merges = merges
         self.pieces: dict[str, int] = {}
 
     def __missing__(self, stretch: str) -> int:
@@ -62,8 +65,8 @@ class _Counter(dict):
         for piece in split(stretch):
             known = self.pieces.get(piece)
             if known is None:
-                symbols = [self.characters[b] for b in piece.encode()]
-                known = self.pieces[piece] = len(symbols) - merge(symbols, self.rank)
+                symbols = list(piece.encode())
+                known = self.pieces[piece] = len(symbols) - merge(symbols, self.merges)
             tokens += known
         self[stretch] = tokens
         return tokens
