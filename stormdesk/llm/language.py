@@ -201,10 +201,9 @@ def predict(
     All are equally likely before the text is read. A null text, or one
     without a letter, is `und` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((lattice, *model))
+    languages, odds = model
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, languages, odds = shared.value
         for batch in slices(batches, text, BATCH_BYTES):
             stretches, codes, bounds = _stretches(batch.column(text))
             own = [_words(s) for s in stretches]
