@@ -117,16 +117,25 @@ def _returned(hashes: np.ndarray, known: pa.Table, ranges: int) -> np.ndarray:
 
 
 def _occurrences(words: Words, phrases: np.ndarray, size: int) -> np.ndarray:
-    """Every place where one of the phrases starts, found by an automaton over the shard's words."""
-    _, codes = np.unique(words.hashes, return_inverse=True)
+    """Every place where one of the phrases starts, found by an automaton over the shard's words.
+
+    The automaton searches the branches of a node one by one, so each word is
+    spelt with a few digits and no node has more than 64 branches. The digits
+    of each position have values of their own, so only whole words match.
+    """
+    distinct, codes = np.unique(words.hashes, return_inverse=True)
+    digits = 1
+    while 64**digits < len(distinct):
+        digits += 1
+    spelt = np.stack([(codes >> (6 * k) & 63) + 64 * k for k in range(digits)], axis=1).astype(np.int16).ravel()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     for start in phrases.tolist():
-        automaton.add_word(tuple(codes[start : start + size].tolist()))
+        automaton.add_word(tuple(spelt[digits * start : digits * (start + size)].tolist()))
     if not len(automaton):
         return np.empty(0, np.int64)
     automaton.make_automaton()
-    ends = np.fromiter((end for end, _ in automaton.iter(tuple(codes.tolist()))), np.int64)
-    return ends - size + 1
+    ends = np.fromiter((end for end, _ in automaton.iter(tuple(spelt.tolist()))), np.int64)
+    return ends // digits - size + 1
 
 
 def _spans(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
