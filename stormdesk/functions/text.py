@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space in the feed includes the no-break space (U+00A0).
-_WS_RUN = r"[\s\u00A0]+"
-_WS_EDGES = r"^[\s\u00A0]+|[\s\u00A0]+$"
+# White space in the feed is any that Unicode knows, such as the no-break space.
+_WS_RUN = r"(?U)\s+"
+_WS_EDGES = r"(?U)\A\s+|\s+\z"
 
 
 def empty_to_null(c: Column) -> Column:

@@ -57,24 +57,37 @@ def _align_batch(docs: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.select(*cols)
 
 
+def new_documents(docs: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch in the types of the stored documents, ready to be appended to them.
+
+    A NULL, repeated or already stored `_id` rejects the batch.
+    """
+    _check_new_ids(docs, batch)
+    return _align_batch(docs, batch)
+
+
 def insert_documents(docs: DataFrame, batch: DataFrame) -> DataFrame:
     """All stored documents plus every batch document, matched by column name.
 
     New columns are added (NULL for old documents); missing ones are NULL for
-    new documents.  A NULL, repeated or already stored `_id` rejects the batch.
+    new documents.  See `new_documents` for the ids.
     """
-    _check_new_ids(docs, batch)
-    return docs.unionByName(_align_batch(docs, batch), allowMissingColumns=True)
+    return docs.unionByName(new_documents(docs, batch), allowMissingColumns=True)
 
 
 def insert_document(docs: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Add one document built from `values`; see `insert_documents`."""
+    return docs.unionByName(new_document(docs, values), allowMissingColumns=True)
+
+
+def new_document(docs: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """One document built from `values`, ready to be appended; see `new_documents`."""
     schema = {f.name: f.dataType for f in docs.schema.fields}
     spark = docs.sparkSession
     names = list(values)
     fields = [StructField(n, schema.get(n, StringType())) for n in names]
     one = spark.createDataFrame([tuple(values[n] for n in names)], StructType(fields))
-    return insert_documents(docs, one)
+    return new_documents(docs, one)
 
 
 def update_documents(

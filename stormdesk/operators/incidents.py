@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from stormdesk.sources.store import fresh_path, remove_own_folder, write_version
 
-MAX_ROUNDS = 100
-
 
 def id_cad_links(raw_calls: DataFrame) -> DataFrame:
     """Distinct (id, cad_number) links over all landed versions."""
@@ -39,7 +37,7 @@ def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def incident_groups(raw_calls: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def incident_groups(raw_calls: DataFrame) -> DataFrame:
     """One row per distinct id: group_id (smallest id of its group, as text),
     group_size (distinct ids) and cad_count (distinct dispatch numbers).
 
@@ -58,14 +56,14 @@ def incident_groups(raw_calls: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
         F.lit(1).cast("long").alias("cad_count"),
     )
     linked = write_version(degrees.where(~alone).select("id", "cad_number"), spark, "incident_links")
-    return _propagate(linked, max_rounds).unionByName(singles)
+    return _propagate(linked).unionByName(singles)
 
 
-def _propagate(links: DataFrame, max_rounds: int) -> DataFrame:
+def _propagate(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     labels = links.select("id").distinct().withColumn("label", F.col("id"))
     written: str | None = None
-    for _ in range(max_rounds):
+    while True:
         path = fresh_path(spark, "incident_labels")
         _round(links, labels).write.parquet(path)
         nxt = spark.read.parquet(path)
@@ -79,8 +77,6 @@ def _propagate(links: DataFrame, max_rounds: int) -> DataFrame:
         labels, written = nxt, path
         if settled:
             break
-    else:
-        raise RuntimeError(f"incident groups did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     cads = (
         links.join(labels, "id")

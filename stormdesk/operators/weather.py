@@ -20,6 +20,8 @@ from stormdesk.operators.parse import usable_responses
 # The collection period of the dispatch and weather feeds.
 COLLECTION_START = dt.date(2022, 1, 1)
 COLLECTION_END = dt.date(2023, 1, 31)
+# The days that the feed was collected for, as the jobs pass them to `daily_weather`.
+COLLECTED = {"first_day": COLLECTION_START, "last_day": COLLECTION_END}
 
 _READING_FIELDS = ("datatype", "station", "attributes", "value")
 
@@ -97,12 +99,12 @@ def _readings_of_day(readings: Column, day: Column, datatype: str) -> Column:
 def daily_weather(
     drops: DataFrame,
     datatype: str = "PRCP",
-    first_day: dt.date | None = COLLECTION_START,
-    last_day: dt.date | None = COLLECTION_END,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
 ) -> DataFrame:
     """One row per day with a chosen response: `day` and its ordered `weather`.
 
-    Days outside [first_day, last_day] are left out; pass None to keep all.
+    Days outside [first_day, last_day] are left out; a bound that is None keeps all.
     """
     chosen = chosen_responses(drops)
     if first_day is not None:
@@ -128,4 +130,4 @@ def weather_for_day(drops: DataFrame, day: dt.date, datatype: str = "PRCP") -> D
     reaches the Parquet scan.
     """
     one_day = drops.where(F.col("request_start") == F.lit(day))
-    return daily_weather(one_day, datatype, first_day=None, last_day=None)
+    return daily_weather(one_day, datatype)

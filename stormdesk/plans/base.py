@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormdesk.operators.enrich import new_documents
 from stormdesk.operators.parse import parse_call_records
-from stormdesk.operators.weather import daily_weather
+from stormdesk.operators.weather import COLLECTED, daily_weather
 from stormdesk.sources import store, tables
 
 
@@ -19,7 +19,7 @@ def typed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_weather_rows(spark: SparkSession, tables_dir: str, datatype: str = "PRCP") -> DataFrame:
-    return daily_weather(tables.weather_drops(spark, tables_dir), datatype)
+    return daily_weather(tables.weather_drops(spark, tables_dir), datatype, **COLLECTED)
 
 
 def store_path(spark: SparkSession, tables_dir: str) -> str:
@@ -51,17 +51,17 @@ _OPENED: dict[tuple[int, str], DataFrame] = {}
 _LOAD_LOCK = threading.Lock()
 
 
-def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored documents of a folder, loading them once per session.
+def documents(spark: SparkSession, tables_dir: str, load: bool = False) -> DataFrame:
+    """The stored documents of a folder, loaded when first asked for, or again with `load`.
 
     Queries over documents read this stored table, as they would read the
     store in production, instead of re-enriching the feed for every query.
     The opened table is reused within the session, so its folder listing is
-    done once.
+    done once. `load` stores what has landed since and opens the table anew.
     """
     path = store_path(spark, tables_dir)
     key = (id(spark), path)
     with _LOAD_LOCK:
-        if key not in _OPENED:
+        if load or key not in _OPENED:
             _OPENED[key] = load_documents(spark, tables_dir, path)
         return _OPENED[key]

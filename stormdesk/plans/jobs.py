@@ -98,7 +98,8 @@ def backfill_run_dates_job(
 
 
 def enrich_and_store_calls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return base.documents(spark, tables_dir).select(*DOCUMENT_COLUMNS)
+    """Store every call that has landed with its day's weather and is not stored yet; return all documents."""
+    return base.documents(spark, tables_dir, load=True).select(*DOCUMENT_COLUMNS)
 
 
 # --- document queries -------------------------------------------------------------
@@ -187,7 +188,7 @@ def select_readings_job(spark, tables_dir, datatype="PRCP", station=None,
 # --- the flat export and tabular queries ----------------------------------------
 
 
-def flat_table(spark, tables_dir, slots: int = 25) -> DataFrame:
+def flat_table(spark, tables_dir, slots: int | None = None) -> DataFrame:
     """Export the stored documents to a flat CSV and read it back typed."""
     path = store.fresh_path(spark, "flat_csv")
     flat = tabular.flatten_documents(_docs(spark, tables_dir), slots)
@@ -195,6 +196,14 @@ def flat_table(spark, tables_dir, slots: int = 25) -> DataFrame:
     return landing_io.read_flat_csv(spark, path, flat.schema)
 
 
+def export_flat_csv_job(spark, tables_dir):
+    """The flat export read back, with each document's readings gathered from its columns again."""
+    return tabular.gather_readings(flat_table(spark, tables_dir)).select(
+        "_id", "cad_number", "received_datetime", "close_datetime", "call_type_original_desc",
+        "analysis_neighborhood", "intersection_name", "readings", "weather_values",
+    )
+
+
 def count_rows_job(spark, tables_dir):
     return tabular.count_rows(flat_table(spark, tables_dir))
 
@@ -236,8 +245,9 @@ def insert_document_job(spark, tables_dir, values=None):
             "day": dt.date(2022, 7, 1),
             "weather": [(dt.datetime(2022, 7, 1), "PRCP", "manual", None, 1.5)],
         }
-    out = changes.insert_document(_docs(spark, tables_dir), values)
-    return store.write_version(out, spark).select("_id", "cad_number", "received_datetime", "weather")
+    docs = _docs(spark, tables_dir)
+    added = store.write_version(changes.new_document(docs, values), spark)
+    return docs.unionByName(added, allowMissingColumns=True).select("_id", "cad_number", "received_datetime", "weather")
 
 
 def insert_documents_job(spark, tables_dir, batch: DataFrame | None = None):
@@ -251,16 +261,17 @@ def insert_documents_job(spark, tables_dir, batch: DataFrame | None = None):
             F.col("id").alias("_id"), "id", "cad_number", "received_datetime", "day",
             F.col("day").alias("waiting_since"),
         )
-    out = changes.insert_documents(docs, batch)
-    return store.write_version(out, spark).select("_id", "cad_number", "received_datetime", "weather")
+    added = store.write_version(changes.new_documents(docs, batch), spark)
+    return docs.unionByName(added, allowMissingColumns=True).select("_id", "cad_number", "received_datetime", "weather")
 
 
 def update_documents_job(spark, tables_dir, cond="close_datetime IS NULL AND call_type_final_desc IS NULL",
                          assignments=None):
     if assignments is None:
         assignments = {"call_type_final_desc": "call_type_original_desc", "analysis_neighborhood": None}
-    out = changes.update_documents(_docs(spark, tables_dir), cond, assignments)
-    return store.write_version(out, spark).select(
+    docs = _docs(spark, tables_dir)
+    out = changes.update_documents(docs, cond, assignments)
+    return store.write_touched_days(docs, out, cond).select(
         "_id", "call_type_final_desc", "close_datetime", "analysis_neighborhood"
     )
 
@@ -270,12 +281,13 @@ def remove_weather_readings_job(spark, tables_dir, cad: str | None = None, value
     if cad is None:
         cad = _first_value(docs, "cad_number")
     out = changes.remove_weather_readings(docs, cad, value)
-    return store.write_version(out, spark).select("_id", "cad_number", "weather")
+    return store.write_touched_days(docs, out, F.col("cad_number") == cad).select("_id", "cad_number", "weather")
 
 
 def delete_documents_job(spark, tables_dir, cond="sensitive_call"):
-    out = changes.delete_documents(_docs(spark, tables_dir), cond)
-    return store.write_version(out, spark).select("_id", "cad_number", "received_datetime")
+    docs = _docs(spark, tables_dir)
+    out = changes.delete_documents(docs, cond)
+    return store.write_touched_days(docs, out, cond).select("_id", "cad_number", "received_datetime")
 
 
 def apply_call_amendments_job(spark, tables_dir):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -117,6 +117,22 @@ def write_version(
     return spark.read.parquet(path)
 
 
+def write_touched_days(docs: DataFrame, changed: DataFrame, touched: Column | str) -> DataFrame:
+    """Write `changed` only for the days on which a document of `docs` meets `touched`.
+
+    Returns those days as written and all other days from `docs` as they are
+    stored, so a small change costs the days it touches. There is at most one
+    touched day for each calendar day, so their list stays small.
+    """
+    spark = docs.sparkSession
+    condition = F.expr(touched) if isinstance(touched, str) else touched
+    days = [r.day for r in docs.where(condition).select("day").distinct().collect()]
+    if not days:
+        return docs
+    among = F.coalesce(F.col("day").isin([d for d in days if d is not None]), F.lit(None in days))
+    return docs.where(~among).unionByName(write_version(changed.where(among), spark), allowMissingColumns=True)
+
+
 def register_documents(spark: SparkSession, name: str, path: str) -> None:
     """Name a stored documents folder in the catalog as an external table."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
