@@ -18,9 +18,9 @@ from stormdesk.llm.frames import slices, table, with_columns, with_fields
 from stormdesk.llm.pretokens import merge, merge_table, split, units
 
 # Text encoded and ids decoded at a time, and distinct stretches that a worker remembers.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 BATCH_IDS = 4 << 20
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

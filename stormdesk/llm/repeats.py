@@ -13,7 +13,7 @@ from stormdesk.llm.frames import slices, table, with_columns, with_fields
 from stormdesk.llm.words import SPACED, Words, runs, scan
 
 # Text of the documents that share one automaton.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 _SENT = "shard int, range int, hashes binary, bits binary"
 _RETURNED = "shard int, range int, bits binary"
 _SHARD, _ROW = "_shard", "_row"
