@@ -79,6 +79,7 @@ def write_by_day(df: DataFrame, path: str, mode: str, fresh: bool = False) -> No
     default job-side commit so readers never see half a batch.
     """
     writer = cluster_by_day(df).write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer = writer.option("partitionOverwriteMode", "static")
     if fresh:
         writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     writer.partitionBy("day").parquet(path)
