@@ -245,6 +245,18 @@ def apply_amendments(docs: DataFrame, amendments: DataFrame) -> tuple[DataFrame,
     return out, report
 
 
+def named_documents(docs: DataFrame, amendments: DataFrame) -> DataFrame:
+    """The documents that an amendment names, by `_id` or, to remove readings, by dispatch number."""
+    ids = amendments.select(F.col("call_id").alias("_id")).where("_id is not null").distinct()
+    pulled = amendments.where("action = 'pull_reading'").select("cad_number").where("cad_number is not null").distinct()
+    return (
+        docs.join(ids.withColumn("_named", F.lit(True)), "_id", "left")
+        .join(pulled.withColumn("_pulled", F.lit(True)), "cad_number", "left")
+        .where("_named or _pulled")
+        .select(*docs.columns)
+    )
+
+
 def _amendment_report(docs: DataFrame, q: DataFrame, deleted: DataFrame) -> DataFrame:
     """Failed amendments and those whose target did not exist at their turn."""
     ids = docs.select("_id", F.lit(True).alias("_exists"))

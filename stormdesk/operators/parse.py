@@ -69,7 +69,9 @@ def parse_call_records(raw: DataFrame) -> Split:
 
 def _response_columns(drops: DataFrame) -> DataFrame:
     """Mark each response usable or not and parse usable bodies."""
-    is_object = F.json_object_keys(F.col("content")).isNotNull()
+    # A JSON function reads one value and ignores what follows it; in brackets, text after the object shows.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("content"), F.lit("]"))) == 1
+    is_object = F.json_object_keys(F.col("content")).isNotNull() & F.coalesce(alone, F.lit(False))
     usable = (F.col("http_status") == 200) & is_object
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status")))

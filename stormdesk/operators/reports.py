@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormdesk.functions import canonical_type
+from stormdesk.operators.hourly import hour_of
 from stormdesk.operators.weather import COLLECTION_END, COLLECTION_START, chosen_responses
 
 
@@ -190,7 +191,7 @@ def hourly_precipitation(drops: DataFrame) -> DataFrame:
         & (F.to_date(F.col("r.date")) == F.col("request_start"))
         & F.col("r.value").isNotNull()
     )
-    return readings.groupBy(F.date_trunc("hour", F.col("r.date")).alias("hour")).agg(
+    return readings.groupBy(hour_of("r.date").alias("hour")).agg(
         F.avg("r.value").alias("precip_mm")
     )
 
@@ -206,7 +207,7 @@ def hourly_rain_call_lag(rain: DataFrame, docs: DataFrame, max_lag: int = 3) ->
     the lags are formed, so the work after that grows with the calendar, not
     with the calls.
     """
-    calls = docs.groupBy(F.date_trunc("hour", F.col("received_datetime")).alias("hour")).agg(
+    calls = docs.groupBy(hour_of("received_datetime").alias("hour")).agg(
         F.count("*").alias("calls")
     )
     lagged = rain.select(

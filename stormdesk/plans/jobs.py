@@ -10,6 +10,7 @@ table read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,11 @@ from stormdesk.operators import (
     landing,
     models,
     reports,
+    staffing,
     tabular,
+    tracking,
 )
-from stormdesk.operators.enrich import DOCUMENT_COLUMNS
+from stormdesk.operators.enrich import DOCUMENT_COLUMNS, new_documents
 from stormdesk.operators.parse import parse_call_records, parse_weather_drops
 from stormdesk.plans import base
 from stormdesk.plans.backfill import backfill
@@ -271,7 +274,7 @@ def update_documents_job(spark, tables_dir, cond="close_datetime IS NULL AND cal
         assignments = {"call_type_final_desc": "call_type_original_desc", "analysis_neighborhood": None}
     docs = _docs(spark, tables_dir)
     out = changes.update_documents(docs, cond, assignments)
-    return store.write_touched_days(docs, out, cond).select(
+    return store.write_touched_days(docs, out, docs.where(cond)).select(
         "_id", "call_type_final_desc", "close_datetime", "analysis_neighborhood"
     )
 
@@ -281,24 +284,57 @@ def remove_weather_readings_job(spark, tables_dir, cad: str | None = None, value
     if cad is None:
         cad = _first_value(docs, "cad_number")
     out = changes.remove_weather_readings(docs, cad, value)
-    return store.write_touched_days(docs, out, F.col("cad_number") == cad).select("_id", "cad_number", "weather")
+    return store.write_touched_days(docs, out, docs.where(F.col("cad_number") == cad)).select("_id", "cad_number", "weather")
 
 
 def delete_documents_job(spark, tables_dir, cond="sensitive_call"):
     docs = _docs(spark, tables_dir)
     out = changes.delete_documents(docs, cond)
-    return store.write_touched_days(docs, out, cond).select("_id", "cad_number", "received_datetime")
+    return store.write_touched_days(docs, out, docs.where(cond)).select("_id", "cad_number", "received_datetime")
 
 
 def apply_call_amendments_job(spark, tables_dir):
     docs = _docs(spark, tables_dir)
-    out, report = changes.apply_amendments(docs, tables.call_amendments(spark, tables_dir))
+    amendments = tables.call_amendments(spark, tables_dir)
+    out, report = changes.apply_amendments(docs, amendments)
     store.write_version(report, spark, "amendment_reports")
-    return store.write_version(out, spark).select(
+    return store.write_touched_days(docs, out, changes.named_documents(docs, amendments)).select(
         "_id", "call_type_final_desc", "close_datetime", "analysis_neighborhood", "weather"
     )
 
 
+def document_change_feed_job(spark, tables_dir):
+    """What the amendment queue changes in the stored documents, for copies that follow them."""
+    return tracking.document_changes(_docs(spark, tables_dir), tables.call_amendments(spark, tables_dir))
+
+
+def drop_documents_job(spark, tables_dir):
+    """Store the documents as a table of this job's own, drop it with its data, and load it again.
+
+    Returns the documents stored, those left after the drop, and those stored again.
+    """
+    name = f"stormdesk_documents_{uuid.uuid4().hex}"
+
+    def load() -> int:
+        store.save_documents(new_documents(base.typed_calls(spark, tables_dir), base.daily_weather_rows(spark, tables_dir)), name)
+        return spark.table(name).count()
+
+    stored = load()
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    store.drop_documents(spark, name)
+    left = spark.table(name) if spark.catalog.tableExists(name) else store.read_documents(spark, location)
+    remaining = 0 if left is None else left.count()
+    reloaded = load()
+    store.drop_documents(spark, name)
+    return spark.createDataFrame([(stored, remaining, reloaded)], "stored long, remaining long, reloaded long")
+
+
+def call_version_history_job(spark, tables_dir):
+    """Every state of each call and when it was known, written as a table."""
+    history = tracking.call_version_history(base.typed_calls(spark, tables_dir))
+    return store.write_version(history, spark, "call_versions", by_day=False)
+
+
 def upsert_latest_call_versions_job(spark, tables_dir):
     latest = changes.upsert_latest_versions(None, base.typed_calls(spark, tables_dir))
     return store.write_version(latest, spark, "latest_versions", by_day=False).select(
@@ -447,6 +483,15 @@ def neighborhood_call_rates_job(spark, tables_dir):
     return reports.neighborhood_call_rates(tables.neighborhoods(spark, tables_dir), _docs(spark, tables_dir))
 
 
+def daily_peak_open_calls_job(spark, tables_dir):
+    return staffing.daily_peak_open_calls(changes.upsert_latest_versions(None, base.typed_calls(spark, tables_dir)))
+
+
+def response_times_by_weather_job(spark, tables_dir):
+    return staffing.response_times_by_weather(
+        daily_calls_with_precipitation_job(spark, tables_dir), _docs(spark, tables_dir))
+
+
 # --- estimates, incidents and models ----------------------------------------------
 
 
@@ -485,8 +530,14 @@ def daily_call_volume_model_job(spark, tables_dir):
 
 def call_rejects_job(spark, tables_dir):
     """Landed call rows whose received time cannot be read, with the reason."""
-    rejects = parse_call_records(tables.dispatch_calls(spark, tables_dir)).rejects
-    return rejects.select("id", "cad_number", "received_datetime", "landing_day", "source_file", "row_in_file", "reason")
+    return parse_call_records(tables.dispatch_calls(spark, tables_dir)).rejects
+
+
+def audit_call_load_job(spark, tables_dir):
+    """What a load made of every landed call row, per folder day."""
+    docs = base.documents(spark, tables_dir, load=True)
+    return tracking.call_load_audit(
+        tables.dispatch_calls(spark, tables_dir), base.daily_weather_rows(spark, tables_dir), docs)
 
 
 def weather_rejects_job(spark, tables_dir):

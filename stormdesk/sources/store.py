@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -118,16 +118,15 @@ def write_version(
     return spark.read.parquet(path)
 
 
-def write_touched_days(docs: DataFrame, changed: DataFrame, touched: Column | str) -> DataFrame:
-    """Write `changed` only for the days on which a document of `docs` meets `touched`.
+def write_touched_days(docs: DataFrame, changed: DataFrame, touched: DataFrame) -> DataFrame:
+    """Write `changed`, which is `docs` after a change, only for the days of the `touched` documents.
 
     Returns those days as written and all other days from `docs` as they are
     stored, so a small change costs the days it touches. There is at most one
     touched day for each calendar day, so their list stays small.
     """
     spark = docs.sparkSession
-    condition = F.expr(touched) if isinstance(touched, str) else touched
-    days = [r.day for r in docs.where(condition).select("day").distinct().collect()]
+    days = [r.day for r in touched.select("day").distinct().collect()]
     if not days:
         return docs
     among = F.coalesce(F.col("day").isin([d for d in days if d is not None]), F.lit(None in days))
@@ -141,14 +140,19 @@ def register_documents(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
+def save_documents(docs: DataFrame, name: str) -> None:
+    """Store documents as a table that the catalog manages, data included."""
+    cluster_by_day(docs).write.partitionBy("day").saveAsTable(name)
+
+
 def _is_partitioned(spark: SparkSession, name: str) -> bool:
     return bool(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = '# Partition Information'").count())
 
 
 def drop_documents(spark: SparkSession, name: str) -> None:
-    """Drop the named documents table from the catalog.
+    """Drop the named documents table; dropping it again does nothing.
 
-    The table is external, so its folder stays; removing stored data is left
-    to whoever owns the storage.
+    The data of a table that `save_documents` made goes with it.  A folder
+    that was only registered stays with whoever owns it.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
