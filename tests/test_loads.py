@@ -48,7 +48,7 @@ def test_export_keeps_thirty_readings(spark, tmp_path):
 def test_a_change_writes_only_the_days_it_touches(spark):
     days = [(str(i), dt.date(2022, 7, 1 + i % 3), i) for i in range(9)]
     docs = store.write_version(spark.createDataFrame(days, "_id string, day date, n int"), spark)
-    changed = store.write_touched_days(docs, docs.where("n <> 4"), "n = 4")
+    changed = store.write_touched_days(docs, docs.where("n <> 4"), docs.where("n = 4"))
     assert sorted(r.n for r in changed.collect()) == [0, 1, 2, 3, 5, 6, 7, 8]
     old = set(docs.inputFiles())
     assert {f for f in changed.inputFiles() if f not in old} and all(
