@@ -1,5 +1,7 @@
 """Strict timestamp parsing for feed text."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,9 @@ def parse_feed_timestamp(c: Column) -> Column:
 def parse_reading_timestamp(c: Column) -> Column:
     """Timestamp without zone for a reading date, or NULL when malformed."""
     return _strict(c, READING_TIMESTAMP_PATTERN)
+
+
+def microseconds(c: Column) -> Column:
+    """A TIMESTAMP_NTZ as microseconds since 1970, without passing through any zone."""
+    seconds = F.datediff(F.to_date(c), F.lit(dt.date(1970, 1, 1))) * F.lit(86_400).cast("long") + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

@@ -78,7 +78,7 @@ def backfill(
     weather_root = weather_root or store.fresh_path(spark, "landed_weather")
     land_calls(tables.dispatch_calls(spark, tables_dir), call_days, calls_root)
     land_weather(tables.weather_drops(spark, tables_dir), weather_days, weather_root)
-    landed = landing_io.read_landed_calls(spark, calls_root).where(F.col("day").isin(call_days))
+    landed = landing_io.read_landed_calls(spark, calls_root, call_days)
     return landed.select(
         "id", "cad_number", "received_datetime", "source_file",
         "row_in_file", "day",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from stormdesk.operators import (
     ingest,
     landing,
     models,
+    patterns,
     reports,
     staffing,
     tabular,
@@ -68,7 +70,7 @@ def ingest_calls_day_job(
     rows = ingest.calls_on_day(tables.dispatch_calls(spark, tables_dir), day, cap)
     root = root or store.fresh_path(spark, "landed_calls")
     landing_io.write_calls_day(rows, root, day)
-    landed = landing_io.read_landed_calls(spark, root).where(F.col("day") == F.lit(day))
+    landed = landing_io.read_landed_calls(spark, root, [day])
     return landed.select(*LANDED_COLUMNS)
 
 
@@ -335,8 +337,21 @@ def call_version_history_job(spark, tables_dir):
     return store.write_version(history, spark, "call_versions", by_day=False)
 
 
-def upsert_latest_call_versions_job(spark, tables_dir):
-    latest = changes.upsert_latest_versions(None, base.typed_calls(spark, tables_dir))
+def _latest_calls(spark, tables_dir) -> DataFrame:
+    return changes.upsert_latest_versions(None, base.typed_calls(spark, tables_dir))
+
+
+def upsert_latest_call_versions_job(spark, tables_dir, current: DataFrame | None = None):
+    """Write the latest version of every call as a table.
+
+    With `current`, an earlier result with all its columns, only the landing
+    days from its last one on are read and merged into it.
+    """
+    calls = base.typed_calls(spark, tables_dir)
+    if current is not None:
+        last = current.agg(F.max("day")).first()[0]
+        calls = calls if last is None else calls.where(F.col("day") >= F.lit(last))
+    latest = changes.upsert_latest_versions(current, calls)
     return store.write_version(latest, spark, "latest_versions", by_day=False).select(
         "id", "cad_number", "received_datetime", "close_datetime", "call_type_final_desc", "day",
         "source_file", "row_in_file",
@@ -484,7 +499,18 @@ def neighborhood_call_rates_job(spark, tables_dir):
 
 
 def daily_peak_open_calls_job(spark, tables_dir):
-    return staffing.daily_peak_open_calls(changes.upsert_latest_versions(None, base.typed_calls(spark, tables_dir)))
+    return staffing.daily_peak_open_calls(_latest_calls(spark, tables_dir))
+
+
+def near_repeat_calls_job(spark, tables_dir, radius: Decimal = Decimal("0.002"), days: int = 7):
+    """Which call types tend to recur close by within days."""
+    return patterns.near_repeat_calls(_latest_calls(spark, tables_dir), radius, days)
+
+
+def rain_spell_calls_job(spark, tables_dir, max_gap: int = 6):
+    """The city's calls during each spell of rain and just before it."""
+    spells = patterns.rain_spells(base.daily_weather_rows(spark, tables_dir, "HPCP"), max_gap)
+    return patterns.rain_spell_calls(spells, _latest_calls(spark, tables_dir))
 
 
 def response_times_by_weather_job(spark, tables_dir):

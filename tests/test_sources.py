@@ -40,6 +40,45 @@ def test_dated_files_and_weather_responses(spark, tmp_path):
     assert [r["value"] for r in readings.orderBy("pos").collect()] == [0.0, 25.0, 40.0]
 
 
+def test_a_late_weather_file_fills_the_day_it_asked_for(spark, tmp_path):
+    # The readings are of January 14; the files land 3, 8 and 3 days later, the last without readings.
+    for folder, values, station in (("2023-01-17", [1.0], "S1"), ("2023-01-22", [2.0], "S2"), ("2023-01-18", [], "S3")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / f"precip_{station}.json").write_text(fixture.response(14, values, station)[-1])
+    daily = daily_weather(io.scan_weather_files(spark, str(tmp_path)))
+    assert {r.day.day: [x.value for x in r.weather] for r in daily.collect()} == {14: [1.0, 2.0], 15: []}
+
+
+def test_call_files_keep_every_column_and_exact_text(spark, tmp_path):
+    # Made-up call files whose headers differ in order and content.
+    files = {
+        "landing/2023-01-14/calls.csv": 'id,note\n1,"a ""b"", \\ c"\n2,"two\r\nlines"\n3,\n',
+        "landing/2023-01-14/calls.csv.bak": 'id,note\n1,"a ""b"", \\ c"\n',
+        "landing/2023-01-15/calls.csv": 'agency,extra,id\n" P ",007,4\n,"",5\n',
+        "landing/2023-01-16/calls.csv": "id\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    rows = io.read_dropped_calls(spark, str(tmp_path)).select("id", "note", "agency", "extra", "source_file", "day")
+    first, backup, second = list(files)[:3]
+    assert sorted((tuple(r)[:5] + (r.day.day,) for r in rows.collect()), key=lambda r: (r[0], r[4])) == [
+        ("1", 'a "b", \\ c', None, None, first, 14),
+        ("1", 'a "b", \\ c', None, None, backup, 14),
+        ("2", "two\r\nlines", None, None, first, 14),
+        ("3", None, None, None, first, 14),
+        ("4", None, " P ", "007", second, 15),
+        ("5", None, None, None, second, 15),
+    ]
+
+
+def test_json_records_keep_fields_nobody_listed(spark, tmp_path):
+    (tmp_path / "calls.json").write_text('[{"id": "1", "beat": 7, "place": {"x": 1}}, {"id": "2"}]')
+    rows = {r.id: r for r in io.read_call_records_json(spark, str(tmp_path / "calls.json")).collect()}
+    assert (rows["1"].beat, rows["1"].place, rows["1"].agency) == ("7", '{"x":"1"}', None)
+    assert (rows["2"].beat, rows["2"].place) == (None, None)
+
+
 def test_register_and_drop_documents(spark, tmp_path):
     calls, drops = fixture.frames(spark)
     docs = new_documents(parse_call_records(calls).rows, daily_weather(drops, first_day=None, last_day=None))
