@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormdesk.functions import empty_to_null, parse_feed_timestamp, parse_reading_timestamp
@@ -67,22 +67,15 @@ def parse_call_records(raw: DataFrame) -> Split:
     return Split(rows, rejects)
 
 
-def _response_columns(drops: DataFrame) -> DataFrame:
-    """Mark each response usable or not and parse usable bodies."""
+def _usable() -> Column:
+    """Whether the response succeeded with one complete JSON object as its body."""
+    return F.coalesce((F.col("http_status") == 200) & _is_one_object(), F.lit(False))
+
+
+def _is_one_object() -> Column:
     # A JSON function reads one value and ignores what follows it; in brackets, text after the object shows.
     alone = F.json_array_length(F.concat(F.lit("["), F.col("content"), F.lit("]"))) == 1
-    is_object = F.json_object_keys(F.col("content")).isNotNull() & F.coalesce(alone, F.lit(False))
-    usable = (F.col("http_status") == 200) & is_object
-    reason = (
-        F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status")))
-        .when(~is_object, F.lit("body is not one complete JSON object"))
-    )
-    return drops.select(
-        "*",
-        F.coalesce(usable, F.lit(False)).alias("_usable"),
-        reason.alias("reason"),
-        F.from_json("content", WEATHER_RESPONSE).getField("results").alias("results"),
-    )
+    return F.json_object_keys("content").isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def usable_responses(drops: DataFrame) -> Split:
@@ -91,9 +84,13 @@ def usable_responses(drops: DataFrame) -> Split:
     `rows` keeps the response columns plus `results`, the parsed reading list
     (NULL when the body has none).  Failed or broken responses are rejects.
     """
-    marked = _response_columns(drops)
-    rows = marked.where("_usable").drop("_usable", "reason")
-    rejects = marked.where(~F.col("_usable")).select("drop_id", "landing_day", "path", "reason")
+    results = F.from_json("content", WEATHER_RESPONSE).getField("results")
+    # Filters on the readings cannot move below the explode, where they would parse each body again.
+    rows = drops.where(_usable()).select("*", F.explode(F.array(results)).alias("results"))
+    reason = F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status"))).when(
+        ~_is_one_object(), F.lit("body is not one complete JSON object")
+    )
+    rejects = drops.where(~_usable()).select("drop_id", "landing_day", "path", reason.alias("reason"))
     return Split(rows, rejects)
 
 

@@ -40,7 +40,9 @@ def load_documents(spark: SparkSession, tables_dir: str, path: str) -> DataFrame
     Returns the stored documents.  Loading again adds nothing.
     """
     stored = store.read_documents(spark, path)
-    docs = new_documents(typed_calls(spark, tables_dir), daily_weather_rows(spark, tables_dir), stored)
+    # Read twice below, so the weather responses are parsed once and their lists stored.
+    daily = store.write_version(daily_weather_rows(spark, tables_dir), spark, "daily_weather", by_day=False)
+    docs = new_documents(typed_calls(spark, tables_dir), daily, stored)
     store.append_documents(docs, path)
     return store.read_documents(spark, path)
 

@@ -53,12 +53,22 @@ RUN_DATE = dt.date(2022, 7, 1)
 # --- parsing and landing ------------------------------------------------------
 
 
-def parse_call_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return base.typed_calls(spark, tables_dir).select(*TYPED_COLUMNS)
+def parse_call_records_job(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Type the landed calls; the raw rows set aside are saved with a reason at `rejects_path`."""
+    parsed = parse_call_records(tables.dispatch_calls(spark, tables_dir))
+    _save_rejects(parsed.rejects, rejects_path, "call_rejects")
+    return parsed.rows.select(*TYPED_COLUMNS)
 
 
-def parse_weather_drops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_weather_drops(tables.weather_drops(spark, tables_dir)).rows.select(*READING_COLUMNS)
+def parse_weather_drops_job(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Readings of the landed responses; those set aside are saved with a reason at `rejects_path`."""
+    parsed = parse_weather_drops(tables.weather_drops(spark, tables_dir))
+    _save_rejects(parsed.rejects, rejects_path, "weather_rejects")
+    return parsed.rows.select(*READING_COLUMNS)
+
+
+def _save_rejects(rejects: DataFrame, path: str | None, kind: str) -> None:
+    rejects.write.mode("errorifexists").parquet(path or store.fresh_path(rejects.sparkSession, kind))
 
 
 def ingest_calls_day_job(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from stormdesk.operators import approx, incidents
+from stormdesk.operators import approx, incidents, models
 from stormdesk.plans import base, jobs
 from tests.conftest import sf_dir
 
@@ -98,11 +99,38 @@ def test_quantiles_meet_the_rank_rule(spark):
             assert ranks and min(abs(k - target) for k in ranks) <= slack
 
 
-def test_models_train_and_score_held_out_rows(spark):
-    clf = {r["split"]: r for r in jobs.reclassification_classifier_job(spark, sf_dir("sf0.01")).collect()}
-    assert clf["test"]["rows"] > 0 and clf["train"]["rows"] > clf["test"]["rows"]
-    assert clf["test"]["accuracy"] >= clf["test"]["baseline_accuracy"] - 0.02
+def _calls_with_a_pattern(spark):
+    """Made-up calls: alarms nearly always change their type, others nearly never; two kinds of neighbourhood."""
+    i = F.col("id")
+    quiet = i % 6 < 3
+    alarm = F.when(quiet, i % 10 < 2).otherwise(i % 10 < 7)
+    odd_one = F.xxhash64(i) % 20 == 0
+    return spark.range(3000).select(
+        i.cast("string").alias("_id"),
+        F.concat(F.lit("N"), i % 6).alias("analysis_neighborhood"),
+        F.when(alarm, "ALARM").otherwise("NOISE").alias("call_type_original_desc"),
+        F.when(alarm != odd_one, "FALSE ALARM").when(alarm, "ALARM").otherwise("NOISE").alias("call_type_final_desc"),
+        (F.lit(dt.datetime(2022, 7, 1)).cast("timestamp_ntz") + F.make_dt_interval(hours=(i % 700).cast("int"))).alias("received_datetime"),
+        F.array(F.struct(F.lit(0.0).alias("value"))).alias("weather"),
+    )
+
+
+def test_classifier_learns_which_calls_change(spark):
+    docs = _calls_with_a_pattern(spark)
+    hourly = spark.createDataFrame([], "obs_hour timestamp_ntz, temperature_c double")
+    rows = models.reclassification_classifier(docs, hourly).collect()
+    assert 400 < len(rows) < 800 and len({r._id for r in rows}) == len(rows)
+    assert sum(r.predicted == r.changed for r in rows) > 0.9 * len(rows)
+    assert 0.2 * len(rows) < sum(r.changed for r in rows) < 0.8 * len(rows)
+
+
+def test_clusters_find_neighbourhoods_with_the_same_calls(spark):
+    rows = models.neighborhood_call_profile_clusters(_calls_with_a_pattern(spark), k=2).collect()
+    cluster = {r.analysis_neighborhood: r.cluster for r in rows}
+    assert cluster["N0"] == cluster["N1"] == cluster["N2"] != cluster["N3"] == cluster["N4"] == cluster["N5"]
+    assert {r.top_type for r in rows} == {"ALARM", "NOISE"}
+
+
+def test_volume_model_names_its_terms(spark):
     glm = jobs.daily_call_volume_model_job(spark, sf_dir("sf0.01")).collect()
     assert {"precip", "temperature", "(intercept)"} <= {r["term"] for r in glm}
-    clusters = jobs.neighborhood_call_profile_clusters_job(spark, sf_dir("sf0.01")).collect()
-    assert len({r["analysis_neighborhood"] for r in clusters}) == len(clusters)

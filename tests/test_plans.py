@@ -55,3 +55,16 @@ def test_projection_prunes_the_scan(spark):
 def test_hourly_table_is_broadcast(spark):
     df = jobs.attach_hourly_weather_job(spark, sf_dir(SCALE))
     assert "BroadcastHashJoin" in plan(df)
+
+
+def test_each_weather_response_is_parsed_once(spark):
+    df = base.daily_weather_rows(spark, sf_dir(SCALE))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_parsing_saves_the_raw_rows_it_sets_aside(spark, tmp_path):
+    jobs.parse_call_records_job(spark, sf_dir("odd"), str(tmp_path / "calls"))
+    jobs.parse_weather_drops_job(spark, sf_dir("odd"), str(tmp_path / "weather"))
+    calls = spark.read.parquet(str(tmp_path / "calls"))
+    assert {"received_datetime", "intersection_point", "reason"} <= set(calls.columns) and not calls.isEmpty()
+    assert spark.read.parquet(str(tmp_path / "weather")).where("reason IS NULL").isEmpty()
