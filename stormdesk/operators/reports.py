@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormdesk.functions import canonical_type
+from stormdesk.functions import canonical_type, microseconds
 from stormdesk.operators.hourly import hour_of
 from stormdesk.operators.weather import COLLECTION_END, COLLECTION_START, chosen_responses
 
@@ -330,7 +330,7 @@ def weekday_hour_call_profile(docs: DataFrame) -> DataFrame:
 def open_minutes(docs: DataFrame, *keep: str) -> DataFrame:
     """Closed calls (close not before receipt) with `call_type` (canonical) and
     `minutes` from receipt to close, after any `keep` columns."""
-    micros = F.timestamp_diff("MICROSECOND", F.col("received_datetime"), F.col("close_datetime"))
+    micros = microseconds(F.col("close_datetime")) - microseconds(F.col("received_datetime"))
     return docs.where(
         F.col("close_datetime").isNotNull() & (F.col("close_datetime") >= F.col("received_datetime"))
     ).select(
