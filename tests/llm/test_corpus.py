@@ -219,3 +219,30 @@ def test_empty_tables_give_empty_results(spark, docs):
     ):
         assert found.count() == 0
     assert contamination.mark_contamination(docs, benchmark).agg(F.sum("n_hit")).first()[0] == 0
+def test_whole_licences_headers_and_tags_are_found(spark):
+    texts = dict(licenses.license_texts())
+    holder = "Copyright (c) 2020 Some Holder\n\n"
+    comment = lambda told: "".join(f" * {line}\n" for line in told.splitlines())
+    headers = dict(licenses.HEADERS)
+    rows = [(f"whole/{name}/LICENSE", holder + told, name) for name, told in texts.items()]
+    rows += [(f"header/{name}.c", f"/*\n{comment(told)} */\n\nint main() {{ return 0; }}\n" * 2, name) for name, told in headers.items()]
+    rows += [
+        ("a.c", f"/*\n{comment(texts['MIT'])} */\nint x;\n", "MIT"), ("b.c", f"/*\n{texts['BSD-2-Clause']}*/\nint x;\n", "BSD-2-Clause"),
+        ("c.py", "# SPDX-License-Identifier: MIT\nx = 1\n", "MIT"), ("d.py", "# SPDX-License-Identifier: Zlib OR MIT\n", "Zlib OR MIT"),
+        ("e.c", "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */", "(GPL-2.0-only OR MIT)"), ("f.py", "x = 1\n" * 50, None),
+    ]
+    files = spark.createDataFrame(rows, "path string, text string, expected string")
+    assert {r.path: r.license for r in licenses.find_notices(files).collect()} == {path: name for path, _, name in rows}
+
+
+def test_an_unknown_licence_file_stops_inheritance(spark):
+    rows = [
+        ("r/LICENSE", licenses.NOTICES["MIT"]), ("r/a/LICENSE", "Ask the owner before any use."), ("r/a/b/x.py", "x"),
+        ("r/c/NOTICE", "Thanks to all who helped."), ("r/c/y.py", "y"),
+    ]
+    found = {r.path: (r.license, r.inherited_from) for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {
+        "r/LICENSE": ("MIT", None), "r/a/LICENSE": (None, None), "r/a/b/x.py": (None, None), "r/c/NOTICE": ("MIT", "r"), "r/c/y.py": ("MIT", "r"),
+    }
+
+
