@@ -19,6 +19,8 @@ LEGAL = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 MERGE, INSERT, RELABEL = 1.0, 2.0, 3.0
 # Turn numbers whose turns are repaired together; longer conversations are divided.
 SEGMENT = 4096
+# Turns without a number stand in segments from here on, beyond those of all numbers.
+UNNUMBERED = 1 << 52
 _OPEN, _CLOSE = "<|im_start|>{}\n", "<|im_end|>\n"
 
 
@@ -127,6 +129,7 @@ def _repaired(rows: list[dict]) -> None:
         empty = "".join(_OPEN.format(ROLES[r]) + _CLOSE for r in inserted)
         start = "\n" if merged else ("" if before == START else _CLOSE) + empty + _OPEN.format(ROLES[role])
         rows[k]["rendered"] = start + (rows[k]["text"] or "")
+        rows[k]["place"] = k
         role = before
     if rows[0]["closes"]:
         end = "".join(_OPEN.format(ROLES[r]) + _CLOSE for r in _ENDS[rows[0]["after"]])
@@ -143,20 +146,27 @@ def format_chats(
     legal, and dynamic programming finds the cheapest way through it. An
     unknown or null role is always relabelled. A null text is empty.
 
-    Returns a row for each turn: conv_id, turn, role, new_role, action and
-    its part of the rendered text; the parts of a conversation in order of
-    turn, role and text give the whole. Turns with a null conversation or
-    number are left out. Long conversations are repaired in segments: first
-    the least costs of each segment, then the roles at their borders, then
-    the turns, so one conversation may spread over many tasks.
+    Returns a row for each turn: conv_id, turn, role, new_role, action, its
+    part of the rendered text, segment and place; the parts of a conversation
+    in order of segment and place give the whole. That is the order of turn,
+    role and text, with turns that have no number at the end. Turns without a
+    conversation keep their text as it is, have no new role, and their action
+    is "unrepaired". Long conversations are repaired in segments: first the
+    least costs of each segment, then the roles at their borders, then the
+    turns, so one conversation may spread over many tasks.
     """
-    rows = turns.where(F.col(conversation).isNotNull() & F.col(turn).isNotNull()).select(
+    given = turns.select(
         F.col(conversation).cast("string").alias("conv"),
         F.floor(F.col(turn) / SEGMENT).alias("segment"),
         F.col(turn).cast("long").alias("turn"),
         F.col(role).alias("role"),
         F.col(text).alias("text"),
     )
+    placed = given.where("conv is not null")
+    loose = placed.where("segment is null")
+    parts = loose.groupBy("conv").agg(F.ceil(F.count("*") / SEGMENT).alias("parts"))
+    dealt = F.lit(UNNUMBERED) + F.pmod(F.xxhash64("role", "text"), F.col("parts"))
+    rows = placed.where("segment is not null").unionByName(loose.join(parts, "conv").withColumn("segment", dealt).drop("parts"))
     order = ["conv", "segment", "turn", "role"]
     narrow = rows.drop("text").repartition("conv", "segment").sortWithinPartitions(*order)
     costs = narrow.mapInArrow(_costs, "conv string, segment long, costs array<double>")
@@ -164,8 +174,8 @@ def format_chats(
     borders = whole.mapInArrow(_borders, "conv string, segment long, before int, after int, closes boolean")
     ready = rows.join(borders, ["conv", "segment"]).repartition("conv", "segment").sortWithinPartitions(*order, "text")
     kind = turns.schema[conversation].dataType
-    out = T.StructType.fromDDL("conv string, turn long, role string, new_role string, action string, rendered string")
-    names = pa.schema([(f.name, pa.int64() if f.name == "turn" else pa.string()) for f in out])
+    out = T.StructType.fromDDL("conv string, turn long, role string, new_role string, action string, rendered string, segment long, place long")
+    names = pa.schema([(f.name, pa.int64() if f.dataType == T.LongType() else pa.string()) for f in out])
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: list[dict] = []
@@ -177,8 +187,13 @@ def format_chats(
                 done = []
         yield pa.RecordBatch.from_pylist(done, names)
 
-    found = ready.mapInArrow(repair, out)
-    return found.select(F.col("conv").cast(kind).alias("conv_id"), "turn", "role", "new_role", "action", "rendered")
+    nothing = F.lit(None)
+    apart = given.where("conv is null").select(
+        "conv", "turn", "role", nothing.cast("string").alias("new_role"), F.lit("unrepaired").alias("action"),
+        F.col("text").alias("rendered"), nothing.cast("long").alias("segment"), nothing.cast("long").alias("place"),
+    )
+    found = ready.mapInArrow(repair, out).unionByName(apart)
+    return found.select(F.col("conv").cast(kind).alias("conv_id"), *out.names[1:])
 
 
 def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -196,6 +196,7 @@ def test_chats_become_legal_and_a_divided_one_reads_on(spark):
 
 
 def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
+    assert whole.pop(None) == "x"
     notice = licenses.NOTICES
     rows = [
         ("r/LICENSE", "Intro\n" + notice["MIT"]), ("r/a/COPYING.txt", notice["GPL-3.0-only"] + "."), ("r/x.py", "plain text"),
@@ -204,6 +205,23 @@ def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
     found = {r.path: (r.license, r.inherited_from) for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found == {
         "r/LICENSE": ("MIT", None), "r/a/COPYING.txt": ("GPL-3.0-only", None), "r/x.py": ("MIT", "r"),
+def test_turns_without_number_or_conversation_are_kept(spark):
+    # Turns made up for this test.
+    rows = [("a", None, "assistant", "last"), ("a", 7, "user", "first"), (None, 1, "user", "alone"), (None, None, None, None), ("b", None, "user", "only")]
+    rows += [("many", None, "user", str(i)) for i in range(chats.SEGMENT + 5)]
+    found = chats.format_chats(spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")).orderBy("segment", "place").collect()
+    assert len(found) == len(rows)
+    whole: dict[str, str] = {}
+    for r in found:
+        if r.conv_id:
+            whole[r.conv_id] = whole.get(r.conv_id, "") + r.rendered
+    assert whole["a"] == "<|im_start|>user\nfirst<|im_end|>\n<|im_start|>assistant\nlast<|im_end|>\n"
+    assert whole["b"] == "<|im_start|>user\nonly<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+    assert whole["many"].count("im_start") == 2 and len({r.segment for r in found if r.conv_id == "many"}) == 2
+    apart = [(r.turn, r.role, r.new_role, r.action, r.rendered) for r in found if r.conv_id is None]
+    assert sorted(apart, key=str) == [(1, "user", None, "unrepaired", "alone"), (None, None, None, "unrepaired", None)]
+
+
         "r/a/b/y.py": ("GPL-3.0-only", "r/a"), "r/a/z.py": ("Apache-2.0", None), "s/w.py": (None, None), None: (None, None),
     }
 
