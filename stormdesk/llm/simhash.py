@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from stormdesk.llm.components import components
 from stormdesk.llm.frames import cut_lineage, slices, table, with_columns, with_fields
+from stormdesk.sources import store
 
 # Fingerprints of one posting list that are compared with each other at a time.
 COMPARED = 2048
@@ -174,9 +175,16 @@ def near_duplicates(
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest key."""
-    found = near_duplicates(docs, key, **options)
-    return docs.join(found.where(F.col(key) == F.col("component_id")).select(key).distinct(), key, "left_semi")
+    """Keep one row of each group of near duplicates: the one with the smallest key.
+
+    Rows are numbered and stored with their numbers first, so that one of
+    several rows with the same key stays. A null key comes after all others.
+    """
+    numbered = store.write_version(docs.withColumn("_row", F.monotonically_increasing_id()), docs.sparkSession, "numbered", by_day=False)
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), "_row")
+    found = near_duplicates(numbered.withColumn("_place", place), "_place", **options)
+    first = found.where(F.col("_place") == F.col("component_id")).select("_place._row")
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

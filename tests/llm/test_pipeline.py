@@ -12,3 +12,13 @@ def test_pipeline_keeps_most_documents_and_encodes_them(spark):
     found = corpus_pipeline.run(spark, folder)
     assert 0.5 * docs.count() < found.count() < docs.count()
     assert found.columns == [*(c for c in docs.columns if c != "text"), "ids"]
+
+
+def test_repeated_rows_and_null_ids_keep_one_whole_text(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(50)) for name in ("one", "two", "three", "four")]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    found = corpus_pipeline.remove_repeated_passages(spark, kept, "")
+    expected = {(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3])}
+    assert found.count() == 4 and {(r.doc_id, r.text) for r in found.collect()} == expected
