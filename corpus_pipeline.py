@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormdesk.llm import byte_pairs, contamination, quality, repeats, simhash
 from stormdesk.llm.frames import table
@@ -36,9 +37,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each document, and a digest of the text decoded from them."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return byte_pairs.encode(docs, ranks).drop("text")
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks).drop("text"), ranks, decoded="_decoded")
+    return decoded.withColumn("decoded_sha256", F.sha2("_decoded", 256)).drop("_decoded")
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import corpus_pipeline
 from tests.conftest import sf_dir
 
@@ -11,7 +13,14 @@ def test_pipeline_keeps_most_documents_and_encodes_them(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = corpus_pipeline.run(spark, folder)
     assert 0.5 * docs.count() < found.count() < docs.count()
-    assert found.columns == [*(c for c in docs.columns if c != "text"), "ids"]
+    assert found.columns == [*(c for c in docs.columns if c != "text"), "ids", "decoded_sha256"]
+
+
+def test_last_stage_decodes_every_document(spark):
+    texts = ["naïve 漢字 🙂\t end", "", "a  b\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert found == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in enumerate(texts)}
 
 
 def test_repeated_rows_and_null_ids_keep_one_whole_text(spark):
