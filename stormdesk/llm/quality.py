@@ -120,12 +120,11 @@ def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int
     return state[:-4], state[-4:].reshape(2, 2)
 
 
-def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality", sample: int = 4000, lines: int = 200) -> tuple[np.ndarray, np.ndarray]:
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality", sample: int = 4000) -> tuple[np.ndarray, np.ndarray]:
     """Learn from about `sample` labelled texts, chosen by a hash of their key.
 
-    Keys labelled more than once take the mean label. Of a text with more
-    than `lines` lines the field learns from the first ones; scoring reads
-    all lines.
+    Keys labelled more than once take the mean label. The field learns from
+    all lines of the chosen texts.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).groupBy(key).agg(F.round(F.avg(label)).cast("int").alias("label"))
     held = max(known.count(), 1)
@@ -135,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             features, _, bounds = line_features(batch.column(text))
-            kept = [features[a : min(b, a + lines)] for a, b in zip(bounds, bounds[1:])]
+            kept = [features[a:b] for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_pydict({
                 "features": pa.array([x.astype(np.float32).tobytes() for x in kept], pa.binary()),
                 "label": batch.column("label"),

@@ -168,6 +168,15 @@ def test_quality_is_right_on_rows_held_out(spark):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    good, junk = "alpha beta gamma delta\n", "!! ## $$ BUY | NOW | %%\n"
+    rows = [(i, good * 270 if i % 2 else good * 220 + junk * 50, i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(docs.drop("quality"), docs.drop("text"))
+    found = quality.score(spark.createDataFrame([(junk * 9,)], "text string"), model).first()
+    assert found.score < 0.1
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     rng = np.random.default_rng(3)
     scores, links = rng.normal(size=(4, 2)), rng.normal(size=(2, 2))
@@ -187,6 +196,7 @@ def test_chats_become_legal_and_a_divided_one_reads_on(spark):
     whole: dict[str, str] = {}
     for r in chats.format_chats(turns).orderBy("conv_id", "turn").collect():
         whole[r.conv_id] = whole.get(r.conv_id, "") + r.rendered
+    assert whole.pop(None) == "x"
     assert set(whole) == {"a", "b", "c", "long"}
     for text in whole.values():
         blocks = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", text, re.S)
@@ -195,16 +205,6 @@ def test_chats_become_legal_and_a_divided_one_reads_on(spark):
     assert whole["a"].count("im_start") == 2 and "1\n2" in whole["a"]
 
 
-def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
-    assert whole.pop(None) == "x"
-    notice = licenses.NOTICES
-    rows = [
-        ("r/LICENSE", "Intro\n" + notice["MIT"]), ("r/a/COPYING.txt", notice["GPL-3.0-only"] + "."), ("r/x.py", "plain text"),
-        ("r/a/b/y.py", "more of it"), ("r/a/z.py", "code\n" + notice["Apache-2.0"]), ("s/w.py", None), (None, "text"),
-    ]
-    found = {r.path: (r.license, r.inherited_from) for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
-    assert found == {
-        "r/LICENSE": ("MIT", None), "r/a/COPYING.txt": ("GPL-3.0-only", None), "r/x.py": ("MIT", "r"),
 def test_turns_without_number_or_conversation_are_kept(spark):
     # Turns made up for this test.
     rows = [("a", None, "assistant", "last"), ("a", 7, "user", "first"), (None, 1, "user", "alone"), (None, None, None, None), ("b", None, "user", "only")]
@@ -222,21 +222,19 @@ def test_turns_without_number_or_conversation_are_kept(spark):
     assert sorted(apart, key=str) == [(1, "user", None, "unrepaired", "alone"), (None, None, None, "unrepaired", None)]
 
 
+def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
+    notice = licenses.NOTICES
+    rows = [
+        ("r/LICENSE", "Intro\n" + notice["MIT"]), ("r/a/COPYING.txt", notice["GPL-3.0-only"] + "."), ("r/x.py", "plain text"),
+        ("r/a/b/y.py", "more of it"), ("r/a/z.py", "code\n" + notice["Apache-2.0"]), ("s/w.py", None), (None, "text"),
+    ]
+    found = {r.path: (r.license, r.inherited_from) for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {
+        "r/LICENSE": ("MIT", None), "r/a/COPYING.txt": ("GPL-3.0-only", None), "r/x.py": ("MIT", "r"),
         "r/a/b/y.py": ("GPL-3.0-only", "r/a"), "r/a/z.py": ("Apache-2.0", None), "s/w.py": (None, None), None: (None, None),
     }
 
 
-def test_empty_tables_give_empty_results(spark, docs):
-    none = docs.where("false")
-    ranks = byte_pairs.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
-    benchmark = spark.createDataFrame([], "item_id long, text string")
-    for found in (
-        byte_pairs.encode(none, ranks), repeats.remove_repeats(none), simhash.near_duplicates(none),
-        contamination.mark_contamination(none, benchmark), token_counts.count_tokens(none, f"{TOKENIZERS}/byte_bpe_50k.json"),
-        chats.format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
-    ):
-        assert found.count() == 0
-    assert contamination.mark_contamination(docs, benchmark).agg(F.sum("n_hit")).first()[0] == 0
 def test_whole_licences_headers_and_tags_are_found(spark):
     texts = dict(licenses.license_texts())
     holder = "Copyright (c) 2020 Some Holder\n\n"
@@ -264,3 +262,14 @@ def test_an_unknown_licence_file_stops_inheritance(spark):
     }
 
 
+def test_empty_tables_give_empty_results(spark, docs):
+    none = docs.where("false")
+    ranks = byte_pairs.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    for found in (
+        byte_pairs.encode(none, ranks), repeats.remove_repeats(none), simhash.near_duplicates(none),
+        contamination.mark_contamination(none, benchmark), token_counts.count_tokens(none, f"{TOKENIZERS}/byte_bpe_50k.json"),
+        chats.format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
+    ):
+        assert found.count() == 0
+    assert contamination.mark_contamination(docs, benchmark).agg(F.sum("n_hit")).first()[0] == 0
