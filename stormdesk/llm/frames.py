@@ -33,6 +33,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Write `df` as a table in the shared workspace and read it back.
+
+    Unlike after `cut_lineage`, Spark then reads single columns and knows the
+    size, so that it sends small tables to all tasks without a shuffle.
+    """
+    return store.write_version(df, df.sparkSession, "corpus", by_day=False)
+
+
 def with_fields(schema: T.StructType, fields: list[T.StructField]) -> T.StructType:
     """`schema` with `fields` at its end; fields of the same name give way."""
     new = {f.name.lower() for f in fields}

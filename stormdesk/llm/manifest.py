@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormdesk.llm.frames import cut_lineage
+from stormdesk.llm.frames import saved
 from stormdesk.llm.order import numbered
 
 FANOUT = 3
@@ -62,12 +62,14 @@ def _above(size: str) -> Column:
     return F.expr(f"({size} - 1) div {SPAN} + 1")
 
 
-def _build(leaves: DataFrame) -> list[DataFrame]:
-    """The stored records of all trees, from the leaves up; the last table has one node for each tree, its root."""
+def _build(leaves: DataFrame, largest: int) -> list[DataFrame]:
+    """The stored records of all trees, from the leaves up; the last table has one node for each tree, its root.
+
+    `largest` is the size of the largest tree.
+    """
     stored, nodes = [], leaves.select("tree", "size", "node", "digest")
-    largest = leaves.agg(F.max("size")).first()[0] or 0
     while not stored or largest > 1:
-        stored.append(cut_lineage(_parents(nodes)))
+        stored.append(saved(_parents(nodes)))
         nodes, largest = stored[-1].drop("records"), -(-largest // SPAN)
     return stored
 
@@ -85,7 +87,7 @@ def _step(records: Column, width: Column, node: Column):
 
 
 def _descend(roots: DataFrame, stored: list[DataFrame], requests: DataFrame) -> DataFrame:
-    """Lead requests (tree, size, node) from the roots down to their leaves; each gets its `path`, leaf first.
+    """Lead a request for every leaf (tree, size, node) down from its root; each gets its `path`, leaf first.
 
     `roots` have a tree, a digest, the path above it, and columns that every
     request of the tree inherits. Requests below one node go down together
@@ -93,10 +95,7 @@ def _descend(roots: DataFrame, stored: list[DataFrame], requests: DataFrame) ->
     """
     found = roots.withColumn("node", F.lit(0).cast("long"))
     for depth in reversed(range(len(stored))):
-        wanted = requests
-        if depth:
-            below = SPAN**depth
-            wanted = requests.select("tree", F.expr(f"(size - 1) div {below} + 1").alias("size"), F.expr(f"node div {below}").alias("node")).distinct()
+        wanted = stored[depth - 1].select("tree", "size", "node") if depth else requests
         records = stored[depth].select("digest", "records").where(F.size("records") > 0).dropDuplicates(["digest"])
         held = found.join(records, "digest", "left").withColumnRenamed("node", "parent").withColumnRenamed("tree", "of")
         asked = wanted.join(held, (F.col("tree") == F.col("of")) & (F.expr(f"node div {SPAN}") == F.col("parent"))).drop("of", "parent")
@@ -126,18 +125,19 @@ def prove(rows: DataFrame, leaf: str, group: str, order: str) -> DataFrame:
     groups = numbered(parts.groupBy("group").agg(F.min("first").alias("first"), F.sum("size").alias("size")), "group", place="tree", part="_")
     known = parts.select(F.col("group").alias("of"), F.col("part").alias("in")).join(groups, F.col("of").eqNullSafe(F.col("group")))
     known = known.select("of", "in", "tree", "first", "size")
-    leaves = placed.join(known, F.col("group").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in"))).select(
-        "row", "digest", "tree", "size", (F.col("place") - F.col("first")).alias("node")
+    leaves = saved(
+        placed.join(known, F.col("group").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in"))).select(
+            "row", "digest", "tree", "size", (F.col("place") - F.col("first")).alias("node")
+        )
     )
-    stored = _build(leaves)
+    trees, largest = leaves.agg(F.count_if(F.col("node") == 0), F.max("size")).first()
+    stored = _build(leaves, largest or 0)
 
-    of_groups = stored[-1].select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("node"), "digest")
-    of_groups = of_groups.join(F.broadcast(of_groups.agg(F.count("*").alias("size"))))
-    top = _build(of_groups)
+    of_groups = stored[-1].select(F.lit(0).cast("long").alias("tree"), F.lit(trees).cast("long").alias("size"), F.col("tree").alias("node"), "digest")
+    top = _build(of_groups, trees)
     root = top[-1].select("tree", "digest", F.array().cast(_PATH).alias("path"), F.col("digest").alias("root"))
-    subroots = _descend(root, top, of_groups.select("tree", "size", "node"))
+    subroots = _descend(root, top, of_groups.drop("digest"))
     subroots = subroots.select(F.col("node").alias("tree"), "digest", "path", F.col("digest").alias("subroot"), "root")
-
     found = _descend(subroots, stored, leaves.drop("digest"))
     own = [F.col(f"row.`{c}`").alias(c) for c in rows.columns if c.lower() not in ("subroot", "root", "proof")]
     return found.select(*own, "subroot", "root", F.col("path").alias("proof"))
