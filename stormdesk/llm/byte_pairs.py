@@ -72,7 +72,7 @@ def _table(ranks: dict[bytes, int]) -> dict[int, int]:
     )
 
 
-def _spread(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spread(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of a ragged array one after another, and where each starts and ends."""
     sizes = np.diff(bounds)[rows]
     ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -96,7 +96,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
             names, codes, bounds = units(batch.column(text))
             encoded = [encoder[name] for name in names]
             starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int64)
-            values, ends = _spread(np.frombuffer(b"".join(encoded), np.int32), starts, codes)
+            values, ends = spread(np.frombuffer(b"".join(encoded), np.int32), starts, codes)
             column = pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(values, pa.int32()))
             yield with_columns(batch, {ids: column})
 
@@ -122,7 +122,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded:
             while first < len(batch):
                 last = max(first + 1, int(np.searchsorted(total, total[first] + BATCH_IDS, "right")) - 1)
                 part = batch.slice(first, last - first)
-                values, ends = _spread(data, starts, part.column(ids).flatten().to_numpy())
+                values, ends = spread(data, starts, part.column(ids).flatten().to_numpy())
                 edges = pa.array(ends[total[first : last + 1] - total[first]], pa.int32())
                 buffers = [None, edges.buffers()[1], pa.py_buffer(values)]
                 yield with_columns(part, {decoded: pa.BinaryArray.from_buffers(pa.binary(), len(part), buffers)})
