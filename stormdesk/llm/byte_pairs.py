@@ -18,8 +18,8 @@ from stormdesk.llm.frames import slices, table, with_columns, with_fields
 from stormdesk.llm.pretokens import merge, merge_table, split, units
 
 # Text encoded and ids decoded at a time, and distinct stretches that a worker remembers.
-BATCH_BYTES = 4 << 20
-BATCH_IDS = 4 << 20
+BATCH_BYTES = 1 << 20
+BATCH_IDS = 1 << 18
 REMEMBERED = 250_000
 
 
@@ -81,6 +81,40 @@ def spread(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np
     return values[place], ends
 
 
+def _encoded(ranks: dict[bytes, int], merges: dict[int, int], batches: Iterator[pa.RecordBatch], text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    encoder = _Encoder(ranks, merges)
+    for batch in slices(batches, text, BATCH_BYTES):
+        names, codes, bounds = units(batch.column(text))
+        encoded = [encoder[name] for name in names]
+        starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int64)
+        values, ends = spread(np.frombuffer(b"".join(encoded), np.int32), starts, codes)
+        column = pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(values, pa.int32()))
+        yield with_columns(batch, {ids: column})
+
+
+def _decoded(ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch], ids: str, decoded: str) -> Iterator[pa.RecordBatch]:
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        pieces[rank] = token
+    starts = np.concatenate([[0], np.cumsum([len(piece) for piece in pieces])])
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    for batch in batches:
+        first, sizes = 0, pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(total, total[first] + BATCH_IDS, "right")) - 1)
+            part = batch.slice(first, last - first)
+            values, ends = spread(data, starts, part.column(ids).flatten().to_numpy())
+            edges = pa.array(ends[total[first : last + 1] - total[first]], pa.int32())
+            buffers = [None, edges.buffers()[1], pa.py_buffer(values)]
+            yield with_columns(part, {decoded: pa.BinaryArray.from_buffers(pa.binary(), len(part), buffers)})
+            first = last
+
+
+def _ids_field(name: str) -> T.StructField:
+    return T.StructField(name, T.ArrayType(T.IntegerType()))
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of each text as an array of int; a null or empty text has none.
 
@@ -89,18 +123,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     meaning here. A column named `ids` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((ranks, _table(ranks)))
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(*shared.value)
-        for batch in slices(batches, text, BATCH_BYTES):
-            names, codes, bounds = units(batch.column(text))
-            encoded = [encoder[name] for name in names]
-            starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int64)
-            values, ends = spread(np.frombuffer(b"".join(encoded), np.int32), starts, codes)
-            column = pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(values, pa.int32()))
-            yield with_columns(batch, {ids: column})
-
-    return docs.mapInArrow(fill, with_fields(docs.schema, [T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    schema = with_fields(docs.schema, [_ids_field(ids)])
+    return docs.mapInArrow(lambda batches: _encoded(*shared.value, batches, text, ids), schema)
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -109,26 +133,25 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded:
     Null ids arrays give no bytes. Ids that the vocabulary lacks fail.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    schema = with_fields(docs.schema, [T.StructField(decoded, T.BinaryType())])
+    return docs.mapInArrow(lambda batches: _decoded(shared.value, batches, ids, decoded), schema)
+
+
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids", decoded: str = "decoded"
+) -> DataFrame:
+    """Put the token ids and the bytes decoded from them in the place of each text.
+
+    The same as `encode` and then `decode` without the text, but the workers
+    hold the vocabulary once and never more than a small part of the ids.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, _table(ranks)))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = (batch.drop_columns([text]) for batch in _encoded(*shared.value, batches, text, ids))
+        return _decoded(shared.value[0], encoded, ids, decoded)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [b""] * (max(shared.value.values()) + 1)
-        for token, rank in shared.value.items():
-            pieces[rank] = token
-        starts = np.concatenate([[0], np.cumsum([len(piece) for piece in pieces])])
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        for batch in batches:
-            first, sizes = 0, pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
-            total = np.concatenate([[0], np.cumsum(sizes)])
-            while first < len(batch):
-                last = max(first + 1, int(np.searchsorted(total, total[first] + BATCH_IDS, "right")) - 1)
-                part = batch.slice(first, last - first)
-                values, ends = spread(data, starts, part.column(ids).flatten().to_numpy())
-                edges = pa.array(ends[total[first : last + 1] - total[first]], pa.int32())
-                buffers = [None, edges.buffers()[1], pa.py_buffer(values)]
-                yield with_columns(part, {decoded: pa.BinaryArray.from_buffers(pa.binary(), len(part), buffers)})
-                first = last
-
-    return docs.mapInArrow(fill, with_fields(docs.schema, [T.StructField(decoded, T.BinaryType())]))
+    return docs.mapInArrow(both, with_fields(docs.drop(text).schema, [_ids_field(ids), T.StructField(decoded, T.BinaryType())]))
 
 
 def encoded_documents(
@@ -139,8 +162,7 @@ def encoded_documents(
     `tokenizers` is the folder of vocabulary files, TOKENIZER_DIR if not given.
     """
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], vocabulary))
-    encoded = encode(docs.select("doc_id", "text"), ranks).drop("text")
-    return decode(encoded, ranks).select(
+    return encode_and_decode(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from stormdesk.sources import store, tables
 
 # Text handled at a time inside a task; scratch arrays take about 40 times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
