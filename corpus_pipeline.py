@@ -39,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and a digest of the text decoded from them."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks).drop("text"), ranks, decoded="_decoded")
+    decoded = byte_pairs.encode_and_decode(docs, ranks, decoded="_decoded")
     return decoded.withColumn("decoded_sha256", F.sha2("_decoded", 256)).drop("_decoded")
 
 
