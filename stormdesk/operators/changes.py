@@ -1,9 +1,7 @@
 """Changes to the stored documents: inserts, updates, reading removals,
 deletions, the amendment queue and the latest-version table.
 
-Each returns the table after the change; `sources.store.write_version` saves
-it as a new version.  Checks that must fail a change are raised inside the
-plan (`raise_error`), so a bad batch fails the write without an extra pass.
+Each returns the table after the change; `plans.live` saves it in the store.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stormdesk.functions import parse_feed_timestamp
 from stormdesk.operators.documents import Condition, as_condition
-from stormdesk.operators.enrich import pick_version
+from stormdesk.operators.enrich import pick_version, stored_ids
 
 
 class RejectedChange(ValueError):
@@ -26,15 +24,15 @@ class RejectedChange(ValueError):
 def _check_new_ids(docs: DataFrame, batch: DataFrame) -> None:
     """Raise when a batch `_id` is NULL, repeated in the batch, or already stored.
 
-    One aggregate over the batch keys joined to the stored keys; only the
-    three counts reach the driver.
+    The batch is small beside the store, so the stored keys are reduced to
+    those of the batch first; only the three counts reach the driver.
     """
-    keys = batch.groupBy("_id").agg(F.count("*").alias("n"))
-    stored = docs.select(F.col("_id").alias("_sid")).distinct()
-    checked = keys.join(stored, keys["_id"] == stored["_sid"], "left").agg(
-        F.count_if(F.col("_id").isNull()).alias("nulls"),
+    keys = batch.groupBy(F.col("_id").alias("id")).agg(F.count("*").alias("n"))
+    stored = stored_ids(docs, batch.select(F.col("_id").alias("id"))).distinct().withColumn("stored", F.lit(True))
+    checked = keys.join(stored, "id", "left").agg(
+        F.count_if(F.col("id").isNull()).alias("nulls"),
         F.count_if(F.col("n") > 1).alias("repeats"),
-        F.count_if(F.col("_sid").isNotNull()).alias("stored"),
+        F.count_if("stored").alias("stored"),
     )
     row = checked.first()
     if row["nulls"] or row["repeats"] or row["stored"]:
@@ -77,17 +75,14 @@ def insert_documents(docs: DataFrame, batch: DataFrame) -> DataFrame:
 
 def insert_document(docs: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Add one document built from `values`; see `insert_documents`."""
-    return docs.unionByName(new_document(docs, values), allowMissingColumns=True)
+    return insert_documents(docs, one_document(docs, values))
 
 
-def new_document(docs: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """One document built from `values`, ready to be appended; see `new_documents`."""
+def one_document(docs: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """One document built from `values`, in the types of the stored ones."""
     schema = {f.name: f.dataType for f in docs.schema.fields}
-    spark = docs.sparkSession
-    names = list(values)
-    fields = [StructField(n, schema.get(n, StringType())) for n in names]
-    one = spark.createDataFrame([tuple(values[n] for n in names)], StructType(fields))
-    return new_documents(docs, one)
+    fields = [StructField(n, schema.get(n, StringType())) for n in values]
+    return docs.sparkSession.createDataFrame([tuple(values.values())], StructType(fields))
 
 
 def update_documents(
@@ -150,6 +145,26 @@ def upsert_latest_versions(current: DataFrame | None, calls: DataFrame) -> DataF
     return pick_version(rows, last=True)
 
 
+def refresh_versions(docs: DataFrame, latest: DataFrame) -> DataFrame:
+    """Documents with the call columns of their call's latest landed version, NULLs included.
+
+    `latest` has one row per id (see `upsert_latest_versions`). `_id`, `day`
+    and `weather` stay: the readings belong to the day of the stored version.
+    """
+    kept = ("_id", "id", "day", "weather")
+    taken = [c for c in docs.columns if c in latest.columns and c not in kept]
+    newer = latest.select("id", F.struct(*taken).alias("_latest"))
+    new = {c: F.when(F.col("_latest").isNotNull(), F.col(f"_latest.{c}")).otherwise(F.col(c)) for c in taken}
+    return docs.join(newer, "id", "left").withColumns(new).select(*docs.columns)
+
+
+def outdated(docs: DataFrame, latest: DataFrame) -> DataFrame:
+    """Documents whose call has landed again since the version they hold."""
+    place = ["source_file", "row_in_file"]
+    newer = latest.select("id", F.struct(*place).alias("_latest"))
+    return docs.join(newer, "id").where(F.col("_latest") != F.struct(*place)).select(*docs.columns)
+
+
 # --- the amendment queue -------------------------------------------------
 
 # Document fields an amendment may set or unset.

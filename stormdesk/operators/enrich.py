@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormdesk.sources import store
+
 # Order in which versions of one call id are ranked: folder day, file, line.
 VERSION_ORDER = ("day", "source_file", "row_in_file")
 
@@ -52,6 +54,16 @@ def attach_daily_weather(calls: DataFrame, daily: DataFrame) -> DataFrame:
     return calls.join(daily.select("day", "weather"), "day", "inner")
 
 
+def stored_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of the `ids` that are stored.
+
+    The stored ids are reduced to the given ones first. `ids` should be read
+    from a saved table: Spark then knows its size, sends a small batch to the
+    stored ids, and for a large one filters them before they are shuffled.
+    """
+    return stored.select(F.col("_id").alias("id")).join(ids, "id", "left_semi")
+
+
 def new_documents(
     calls: DataFrame, daily: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
@@ -65,7 +77,8 @@ def new_documents(
     enrichable = _fail_on_null_id(calls).join(days_with_weather(daily), "day", "left_semi")
     firsts = pick_version(enrichable)
     if stored is not None:
-        firsts = firsts.join(stored.select(F.col("_id").alias("id")), "id", "left_anti")
+        firsts = store.write_version(firsts, firsts.sparkSession, "landed", by_day=False)
+        firsts = firsts.join(stored_ids(stored, firsts.select("id")), "id", "left_anti")
     docs = attach_daily_weather(firsts, daily)
     return docs.select(F.col("id").alias("_id"), *docs.columns)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormdesk.operators.enrich import new_documents
 from stormdesk.operators.parse import parse_call_records
 from stormdesk.operators.weather import COLLECTED, daily_weather
+from stormdesk.plans import live
 from stormdesk.sources import store, tables
 
 
@@ -43,6 +44,8 @@ def load_documents(spark: SparkSession, tables_dir: str, path: str) -> DataFrame
     # Read twice below, so the weather responses are parsed once and their lists stored.
     daily = store.write_version(daily_weather_rows(spark, tables_dir), spark, "daily_weather", by_day=False)
     docs = new_documents(typed_calls(spark, tables_dir), daily, stored)
+    if stored is not None:
+        return live.append(spark, path, docs)
     store.append_documents(docs, path)
     return store.read_documents(spark, path)
 
@@ -67,3 +70,10 @@ def documents(spark: SparkSession, tables_dir: str, load: bool = False) -> DataF
         if load or key not in _OPENED:
             _OPENED[key] = load_documents(spark, tables_dir, path)
         return _OPENED[key]
+
+
+def summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary of the folder's stored documents."""
+    documents(spark, tables_dir)
+    with _LOAD_LOCK:
+        return live.summary(spark, store_path(spark, tables_dir))

@@ -28,12 +28,13 @@ from stormdesk.operators import (
     patterns,
     reports,
     staffing,
+    summary,
     tabular,
     tracking,
 )
 from stormdesk.operators.enrich import DOCUMENT_COLUMNS, new_documents
 from stormdesk.operators.parse import parse_call_records, parse_weather_drops
-from stormdesk.plans import base
+from stormdesk.plans import base, live
 from stormdesk.plans.backfill import backfill
 from stormdesk.sources import landing as landing_io
 from stormdesk.sources import store, tables
@@ -143,7 +144,7 @@ def ids_for_cad_number_job(spark, tables_dir, cad: str | None = None):
 
 
 def calls_by_type_and_weather_job(spark, tables_dir, pattern: str = "traffic|noise", limit: float = 5.0):
-    return docq.calls_by_type_and_weather(_docs(spark, tables_dir), pattern, limit)
+    return summary.calls_by_type_and_weather(_docs(spark, tables_dir), base.summary(spark, tables_dir), pattern, limit)
 
 
 def count_documents_job(spark, tables_dir, cond=None):
@@ -155,7 +156,7 @@ def top_call_types_job(spark, tables_dir, n: int = 10):
 
 
 def daily_call_type_weather_job(spark, tables_dir):
-    return docq.daily_call_type_weather(_docs(spark, tables_dir))
+    return summary.daily_call_type_weather(base.summary(spark, tables_dir))
 
 
 def sensitive_unchanged_types_job(spark, tables_dir, n: int = 10):
@@ -163,7 +164,7 @@ def sensitive_unchanged_types_job(spark, tables_dir, n: int = 10):
 
 
 def latest_calls_job(spark, tables_dir, n: int = 10):
-    return docq.latest_calls(_docs(spark, tables_dir), n)
+    return summary.latest_calls(_docs(spark, tables_dir), base.summary(spark, tables_dir), n)
 
 
 def enriched_days_job(spark, tables_dir, days=None):
@@ -247,9 +248,16 @@ def earliest_reclassified_calls_job(spark, tables_dir, n: int = 10):
 
 
 # --- changes to the store --------------------------------------------------------
+#
+# `path` names the store to change. Without it, a job changes a copy of the
+# documents, so that queries beside it keep theirs.
 
 
-def insert_document_job(spark, tables_dir, values=None):
+def _store(spark, tables_dir, path: str | None) -> str:
+    return path or live.copy_of(_docs(spark, tables_dir))
+
+
+def insert_document_job(spark, tables_dir, values=None, path: str | None = None):
     """Insert one document; by default a hand-entered call with one reading."""
     if values is None:
         values = {
@@ -260,61 +268,95 @@ def insert_document_job(spark, tables_dir, values=None):
             "day": dt.date(2022, 7, 1),
             "weather": [(dt.datetime(2022, 7, 1), "PRCP", "manual", None, 1.5)],
         }
-    docs = _docs(spark, tables_dir)
-    added = store.write_version(changes.new_document(docs, values), spark)
-    return docs.unionByName(added, allowMissingColumns=True).select("_id", "cad_number", "received_datetime", "weather")
+    path = _store(spark, tables_dir, path)
+    one = changes.one_document(store.read_documents(spark, path), values)
+    return live.insert(spark, path, one).select("_id", "cad_number", "received_datetime", "weather")
 
 
-def insert_documents_job(spark, tables_dir, batch: DataFrame | None = None):
+def insert_documents_job(spark, tables_dir, batch: DataFrame | None = None, path: str | None = None):
     """Insert a batch; by default the latest version of every call still waiting
     for weather, stored without readings and with a `waiting_since` column."""
-    docs = _docs(spark, tables_dir)
+    path = _store(spark, tables_dir, path)
     if batch is None:
-        latest = changes.upsert_latest_versions(None, base.typed_calls(spark, tables_dir))
-        waiting = latest.join(docs.select(F.col("_id").alias("id")), "id", "left_anti")
+        waiting = _latest_calls(spark, tables_dir).join(
+            store.read_documents(spark, path).select(F.col("_id").alias("id")), "id", "left_anti")
         batch = waiting.select(
             F.col("id").alias("_id"), "id", "cad_number", "received_datetime", "day",
             F.col("day").alias("waiting_since"),
         )
-    added = store.write_version(changes.new_documents(docs, batch), spark)
-    return docs.unionByName(added, allowMissingColumns=True).select("_id", "cad_number", "received_datetime", "weather")
+    return live.insert(spark, path, batch).select("_id", "cad_number", "received_datetime", "weather")
 
 
 def update_documents_job(spark, tables_dir, cond="close_datetime IS NULL AND call_type_final_desc IS NULL",
-                         assignments=None):
+                         assignments=None, path: str | None = None):
     if assignments is None:
         assignments = {"call_type_final_desc": "call_type_original_desc", "analysis_neighborhood": None}
-    docs = _docs(spark, tables_dir)
-    out = changes.update_documents(docs, cond, assignments)
-    return store.write_touched_days(docs, out, docs.where(cond)).select(
-        "_id", "call_type_final_desc", "close_datetime", "analysis_neighborhood"
+    changed = live.change(
+        spark, _store(spark, tables_dir, path),
+        lambda docs: changes.update_documents(docs, cond, assignments), lambda docs: docs.where(cond),
     )
+    return changed.select("_id", "call_type_final_desc", "close_datetime", "analysis_neighborhood")
 
 
-def remove_weather_readings_job(spark, tables_dir, cad: str | None = None, value: float = 0.0):
-    docs = _docs(spark, tables_dir)
+def remove_weather_readings_job(spark, tables_dir, cad: str | None = None, value: float = 0.0, path: str | None = None):
+    path = _store(spark, tables_dir, path)
     if cad is None:
-        cad = _first_value(docs, "cad_number")
-    out = changes.remove_weather_readings(docs, cad, value)
-    return store.write_touched_days(docs, out, docs.where(F.col("cad_number") == cad)).select("_id", "cad_number", "weather")
+        cad = _first_value(store.read_documents(spark, path), "cad_number")
+    changed = live.change(
+        spark, path,
+        lambda docs: changes.remove_weather_readings(docs, cad, value), lambda docs: docs.where(F.col("cad_number") == cad),
+    )
+    return changed.select("_id", "cad_number", "weather")
 
 
-def delete_documents_job(spark, tables_dir, cond="sensitive_call"):
-    docs = _docs(spark, tables_dir)
-    out = changes.delete_documents(docs, cond)
-    return store.write_touched_days(docs, out, docs.where(cond)).select("_id", "cad_number", "received_datetime")
+def delete_documents_job(spark, tables_dir, cond="sensitive_call", path: str | None = None):
+    changed = live.change(
+        spark, _store(spark, tables_dir, path),
+        lambda docs: changes.delete_documents(docs, cond), lambda docs: docs.where(cond),
+    )
+    return changed.select("_id", "cad_number", "received_datetime")
 
 
-def apply_call_amendments_job(spark, tables_dir):
-    docs = _docs(spark, tables_dir)
+def _amend(spark, tables_dir, path: str) -> DataFrame:
+    """Apply the amendment queue to the store at `path` and save the report of what did not apply."""
     amendments = tables.call_amendments(spark, tables_dir)
-    out, report = changes.apply_amendments(docs, amendments)
+    _, report = changes.apply_amendments(store.read_documents(spark, path), amendments)
     store.write_version(report, spark, "amendment_reports")
-    return store.write_touched_days(docs, out, changes.named_documents(docs, amendments)).select(
+    return live.change(
+        spark, path,
+        lambda docs: changes.apply_amendments(docs, amendments)[0], lambda docs: changes.named_documents(docs, amendments),
+    )
+
+
+def apply_call_amendments_job(spark, tables_dir, path: str | None = None):
+    return _amend(spark, tables_dir, _store(spark, tables_dir, path)).select(
         "_id", "call_type_final_desc", "close_datetime", "analysis_neighborhood", "weather"
     )
 
 
+def maintain_daily_summary_job(spark, tables_dir, path: str | None = None):
+    """The store's summary of daily calls per type, after the amendment queue has changed the documents."""
+    path = _store(spark, tables_dir, path)
+    live.summary(spark, path)
+    _amend(spark, tables_dir, path)
+    return summary.daily_call_type_weather(live.summary(spark, path)).select(
+        "received_date", "call_type_original_desc", "count", "max_weather_val"
+    )
+
+
+def refresh_stored_calls_job(spark, tables_dir, path: str | None = None):
+    """Bring the stored documents up to date with later landed versions of their calls."""
+    latest = store.write_version(_latest_calls(spark, tables_dir), spark, "latest_versions", by_day=False)
+    refreshed = live.change(
+        spark, _store(spark, tables_dir, path),
+        lambda docs: changes.refresh_versions(docs, latest), lambda docs: changes.outdated(docs, latest),
+    )
+    return refreshed.select(
+        "_id", "cad_number", "received_datetime", "close_datetime", "call_type_final_desc", "disposition",
+        "analysis_neighborhood", "day", "weather",
+    )
+
+
 def document_change_feed_job(spark, tables_dir):
     """What the amendment queue changes in the stored documents, for copies that follow them."""
     return tracking.document_changes(_docs(spark, tables_dir), tables.call_amendments(spark, tables_dir))

@@ -1,15 +1,19 @@
 """The document store: a Parquet table of documents partitioned by folder day.
 
-Without a transactional table format, inserts are appends and every other
-change writes a new version of the table to a new path; a single writer is
-assumed.  Partitioning by day lets day filters prune whole folders.
+Inserts are appended; other changes replace the folders of the days they
+touch, and those only. A single writer is assumed. Within a day's files the
+documents stand by `_id`, and each file has a Bloom filter of its dispatch
+numbers, so a lookup by either reads few of them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -34,6 +38,8 @@ def workspace(spark: SparkSession) -> str:
         conf = jdir.get() if jdir.isDefined() else None
     if not conf:
         conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/stormdesk_work"
+        if conf.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return conf.rstrip("/")
 
 
@@ -43,11 +49,14 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored documents at `path`, or None when nothing is stored yet."""
+    """The stored documents at `path` with all columns ever added, or None when nothing is stored yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except AnalysisException as error:
+        # A store that exists but cannot be read must not pass for an empty one.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def cluster_by_day(df: DataFrame) -> DataFrame:
@@ -78,11 +87,21 @@ def write_by_day(df: DataFrame, path: str, mode: str, fresh: bool = False) -> No
     attempt leaves only an unused folder.  Appends to a live table keep the
     default job-side commit so readers never see half a batch.
     """
-    writer = cluster_by_day(df).write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    writer = writer.option("partitionOverwriteMode", "static")
+    writer = _day_writer(df).mode(mode).option("partitionOverwriteMode", "static")
     if fresh:
         writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-    writer.partitionBy("day").parquet(path)
+    writer.parquet(path)
+
+
+def _day_writer(df: DataFrame) -> DataFrameWriter:
+    clustered = cluster_by_day(df)
+    if "_id" in df.columns:
+        clustered = clustered.sortWithinPartitions("day", "_id")
+    writer = clustered.write.partitionBy("day").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    if "cad_number" in df.columns:
+        # Adaptive filters are as large as the numbers in a file need.
+        writer = writer.option("parquet.bloom.filter.enabled#cad_number", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+    return writer
 
 
 def append_documents(docs: DataFrame, path: str) -> None:
@@ -118,19 +137,42 @@ def write_version(
     return spark.read.parquet(path)
 
 
-def write_touched_days(docs: DataFrame, changed: DataFrame, touched: DataFrame) -> DataFrame:
-    """Write `changed`, which is `docs` after a change, only for the days of the `touched` documents.
+def among(days: Iterable[dt.date | None]) -> Column:
+    """True for rows whose `day` is one of `days`; a list of them has an entry for each calendar day at most."""
+    return F.coalesce(F.col("day").isin([d for d in days if d is not None]), F.lit(None in days))
+
+
+def days_of(rows: DataFrame) -> set[dt.date | None]:
+    return {r.day for r in rows.select("day").distinct().collect()}
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Save `rows` in the workspace for the time of the block, and give them as read back.
+
+    So a table can be replaced by rows that come from it, and Spark knows
+    how large they are.
+    """
+    spark, path = rows.sparkSession, fresh_path(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    yield spark.read.schema(rows.schema).parquet(path)
+    remove_own_folder(spark, path)
+
+
+def replace_days(docs: DataFrame, path: str, days: set[dt.date | None]) -> None:
+    """Make `docs` all that the store at `path` holds for `days`; the files of other days stay.
 
-    Returns those days as written and all other days from `docs` as they are
-    stored, so a small change costs the days it touches. There is at most one
-    touched day for each calendar day, so their list stays small.
+    `docs` are staged rows of these days only: those of other days would
+    replace what the store holds for them.
     """
-    spark = docs.sparkSession
-    days = [r.day for r in touched.select("day").distinct().collect()]
-    if not days:
-        return docs
-    among = F.coalesce(F.col("day").isin([d for d in days if d is not None]), F.lit(None in days))
-    return docs.where(~among).unionByName(write_version(changed.where(among), spark), allowMissingColumns=True)
+    held = days_of(docs)
+    if not held <= days:
+        raise ValueError("documents of other days than those to be replaced")
+    _day_writer(docs).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    for day in days - held:
+        # Overwriting by days leaves a day without rows as it was, so it is overwritten by itself.
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        docs.drop("day").limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={name}")
 
 
 def register_documents(spark: SparkSession, name: str, path: str) -> None:

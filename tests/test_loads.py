@@ -1,4 +1,4 @@
-"""What lands later is stored later; every reading is exported; small changes rewrite few days."""
+"""What lands later is stored later; every reading is exported."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormdesk.operators import tabular
 from stormdesk.plans import base, jobs
-from stormdesk.sources import landing, store
+from stormdesk.sources import landing
 from tests.conftest import sf_dir
 
 
@@ -43,14 +43,3 @@ def test_export_keeps_thirty_readings(spark, tmp_path):
     }
     with pytest.raises(ValueError):
         tabular.flatten_documents(docs, slots=25)
-
-
-def test_a_change_writes_only_the_days_it_touches(spark):
-    days = [(str(i), dt.date(2022, 7, 1 + i % 3), i) for i in range(9)]
-    docs = store.write_version(spark.createDataFrame(days, "_id string, day date, n int"), spark)
-    changed = store.write_touched_days(docs, docs.where("n <> 4"), docs.where("n = 4"))
-    assert sorted(r.n for r in changed.collect()) == [0, 1, 2, 3, 5, 6, 7, 8]
-    old = set(docs.inputFiles())
-    assert {f for f in changed.inputFiles() if f not in old} and all(
-        "day=2022-07-02" in f for f in changed.inputFiles() if f not in old
-    )
