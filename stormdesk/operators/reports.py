@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stormdesk.functions import canonical_type, microseconds
 from stormdesk.operators.hourly import hour_of
-from stormdesk.operators.weather import COLLECTION_END, COLLECTION_START, chosen_responses
+from stormdesk.operators.weather import chosen_responses
 
 
 def _rdate() -> Column:
@@ -176,17 +176,14 @@ def precipitation_type_shift(daily: DataFrame, docs: DataFrame) -> DataFrame:
 
 def hourly_precipitation(drops: DataFrame) -> DataFrame:
     """City precipitation per hour: the mean of the stations' hourly (HPCP)
-    values in the chosen responses, over the collection period.
+    values in the chosen responses.
 
     Readings come from each chosen response's own request day, as in the
     daily lists; NULL values are left out.  The exploded readings are
     aggregated per hour with a map-side partial aggregate, leaving one row
     per calendar hour.
     """
-    chosen = chosen_responses(drops).where(
-        F.col("request_start").between(F.lit(COLLECTION_START), F.lit(COLLECTION_END))
-    )
-    readings = chosen.select("request_start", F.explode("readings.reading").alias("r")).where(
+    readings = chosen_responses(drops).select("request_start", F.explode("readings.reading").alias("r")).where(
         (F.col("r.datatype") == "HPCP")
         & (F.to_date(F.col("r.date")) == F.col("request_start"))
         & F.col("r.value").isNotNull()

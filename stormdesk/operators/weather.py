@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 from stormdesk.functions import parse_reading_timestamp
 from stormdesk.operators.parse import usable_responses
 
-# The collection period of the dispatch and weather feeds.
-COLLECTION_START = dt.date(2022, 1, 1)
-COLLECTION_END = dt.date(2023, 1, 31)
-# The days that the feed was collected for, as the jobs pass them to `daily_weather`.
-COLLECTED = {"first_day": COLLECTION_START, "last_day": COLLECTION_END}
-
 _READING_FIELDS = ("datatype", "station", "attributes", "value")
 
 

@@ -5,8 +5,9 @@ r-3.  Instead of one job per run date, all days of the range are computed in
 one plan and written with dynamic partition overwrite, which replaces exactly
 the day folders that receive rows.  Days of the range that found no calls are
 then overwritten empty, so a rerun never keeps stale rows.  Every step writes
-whole day folders, so reruns in any order or in parallel end in the same
-state, and days outside the range are never touched.
+whole day folders, so reruns in any order end in the same state, and days
+outside the range are never touched.  Runs in parallel take turns: two that
+replaced the same folder at once would leave one inside the other.
 """
 
 from __future__ import annotations
@@ -76,8 +77,10 @@ def backfill(
     weather_days = [ingest.readings_day(r) for r in runs]
     calls_root = calls_root or store.fresh_path(spark, "landed_calls")
     weather_root = weather_root or store.fresh_path(spark, "landed_weather")
-    land_calls(tables.dispatch_calls(spark, tables_dir), call_days, calls_root)
-    land_weather(tables.weather_drops(spark, tables_dir), weather_days, weather_root)
+    with store.only_writer(spark, calls_root):
+        land_calls(tables.dispatch_calls(spark, tables_dir), call_days, calls_root)
+    with store.only_writer(spark, weather_root):
+        land_weather(tables.weather_drops(spark, tables_dir), weather_days, weather_root)
     landed = landing_io.read_landed_calls(spark, calls_root, call_days)
     return landed.select(
         "id", "cad_number", "received_datetime", "source_file",

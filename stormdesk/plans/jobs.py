@@ -34,6 +34,7 @@ from stormdesk.operators import (
 )
 from stormdesk.operators.enrich import DOCUMENT_COLUMNS, new_documents
 from stormdesk.operators.parse import parse_call_records, parse_weather_drops
+from stormdesk.operators.weather import daily_weather
 from stormdesk.plans import base, live
 from stormdesk.plans.backfill import backfill
 from stormdesk.sources import landing as landing_io
@@ -99,9 +100,15 @@ def ingest_weather_day_job(
     return rows
 
 
-def build_daily_weather_job(spark: SparkSession, tables_dir: str, datatype: str = "PRCP") -> DataFrame:
-    """All daily reading lists at once, written as a table partitioned by day."""
-    daily = base.daily_weather_rows(spark, tables_dir, datatype)
+def build_daily_weather_job(
+    spark: SparkSession, tables_dir: str, datatype: str = "PRCP",
+    first_day: dt.date | None = dt.date(2022, 1, 1), last_day: dt.date | None = dt.date(2023, 1, 31),
+) -> DataFrame:
+    """The daily reading lists from `first_day` to `last_day`, written as a table partitioned by day.
+
+    Without a bound, all days on that side are built.
+    """
+    daily = daily_weather(tables.weather_drops(spark, tables_dir), datatype, first_day, last_day)
     return store.write_version(daily, spark, "daily_weather").select("day", "weather")
 
 

@@ -9,10 +9,12 @@ numbers, so a lookup by either reads few of them.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -146,6 +148,46 @@ def days_of(rows: DataFrame) -> set[dt.date | None]:
     return {r.day for r in rows.select("day").distinct().collect()}
 
 
+@contextmanager
+def only_writer(spark: SparkSession, root: str, wait: float = 3600) -> Iterator[None]:
+    """Let one run at a time replace folders below `root`; others wait up to `wait` seconds for their turn.
+
+    The run that wrote its name into the lock file has the turn. A run that
+    was killed leaves the file behind; the error names it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_writer.lock")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    name, end = uuid.uuid4().hex, time.monotonic() + wait
+    while not _locked(files, path, name):
+        if time.monotonic() > end:
+            raise TimeoutError(f"another run holds {path}; delete the file if that run has died")
+        time.sleep(0.5)
+    try:
+        yield
+    finally:
+        files.delete(path, False)
+
+
+def _locked(files, path, name: str) -> bool:
+    if files.exists(path):
+        return False
+    try:
+        out = files.create(path, False)
+        out.writeUTF(name)
+        out.close()
+        # Not every file system refuses the second of two files made at once; the later name counts.
+        time.sleep(0.3)
+        held = files.open(path)
+        try:
+            return held.readUTF() == name
+        finally:
+            held.close()
+    except Py4JJavaError:
+        if not files.exists(path):
+            raise  # not another run's file, but a folder that cannot be written
+        return False
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Save `rows` in the workspace for the time of the block, and give them as read back.

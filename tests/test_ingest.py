@@ -4,12 +4,16 @@ reruns empty the day, and catch-up over a range equals the single runs."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from stormdesk.operators import ingest
 from stormdesk.plans import backfill as bf
 from stormdesk.sources import landing as io
+from stormdesk.sources import store
 from tests import fixture
 from tests.conftest import assert_same_rows
 
@@ -107,3 +111,31 @@ def test_days_with_different_headers_bind_by_name(spark, tmp_path):
     assert rows["1"]["cad_number"] == "C1" and rows["1"]["extra"] is None
     assert rows["2"]["cad_number"] == "C2" and rows["2"]["received_datetime"].startswith("2023-01-15")
     assert rows["2"]["extra"] == "a\nb" and rows["2"]["day"] == fixture.day(15)
+
+
+def test_parallel_backfills_end_as_one_run_does(spark, tmp_path, monkeypatch):
+    calls, drops = fixture.frames(spark)
+    monkeypatch.setattr(bf.tables, "dispatch_calls", lambda *a: calls)
+    monkeypatch.setattr(bf.tables, "weather_drops", lambda *a: drops)
+    first, last = dt.date(2023, 1, 15), dt.date(2023, 1, 20)
+
+    def run(name):
+        roots = [str(tmp_path / name / kind) for kind in ("calls", "weather")]
+        bf.backfill(spark, "unused", first, last, *roots)
+        return roots
+
+    alone = _landed(spark, *run("alone"))
+    for attempt in range(4):
+        with ThreadPoolExecutor(3) as pool:
+            roots = list(pool.map(run, [f"together{attempt}"] * 3))[0]
+        assert _landed(spark, *roots) == alone
+        assert not [f for r in roots for f in os.listdir(r) if f.endswith("lock")]
+
+
+def test_a_run_does_not_wait_for_ever(spark, tmp_path):
+    with store.only_writer(spark, str(tmp_path)):
+        with pytest.raises(TimeoutError, match="_writer.lock"):
+            with store.only_writer(spark, str(tmp_path), wait=0):
+                pass
+    with store.only_writer(spark, str(tmp_path), wait=0):
+        pass

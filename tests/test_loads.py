@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stormdesk.operators import tabular
 from stormdesk.plans import base, jobs
 from stormdesk.sources import landing
+from tests import fixture
 from tests.conftest import sf_dir
 
 
@@ -43,3 +44,12 @@ def test_export_keeps_thirty_readings(spark, tmp_path):
     }
     with pytest.raises(ValueError):
         tabular.flatten_documents(docs, slots=25)
+
+
+def test_calls_of_any_year_are_enriched(spark, tmp_path):
+    for name, rows in zip(("dispatch_calls", "weather_drops"), fixture.frames(spark)):
+        moved = {c: F.replace(F.col(c), F.lit("2023-01"), F.lit("2024-03")) for c, t in rows.dtypes if t == "string"}
+        moved |= {c: F.add_months(c, 14) for c, t in rows.dtypes if t == "date"}
+        rows.withColumns(moved).write.parquet(f"{tmp_path}/{name}.parquet")
+    days = {r.day for r in jobs.enrich_and_store_calls_job(spark, str(tmp_path)).select("day").distinct().collect()}
+    assert days == {dt.date(2024, 3, 14), dt.date(2024, 3, 15), dt.date(2024, 3, 17)}
