@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormdesk.llm.frames import cut_lineage, slices, table, with_columns, with_fields
+from stormdesk.llm.frames import cut_lineage, slices, table, unused, with_columns, with_fields
 from stormdesk.llm.words import FOLDED, runs, scan
 
 # Benchmark text broadcast at a time; a larger benchmark takes several passes.
@@ -129,14 +129,23 @@ def is_contaminated(one_in: int = 20) -> Column:
     return (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words"))
 
 
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The documents with columns named like the marks under other names, and the columns that undo this."""
+    marks = {f.name for f in _FIELDS}
+    names = {c: unused(docs, f"own_{c}") if c.lower() in marks else c for c in docs.columns}
+    return docs.withColumnsRenamed(names), [F.col(new).alias(old) for old, new in names.items()]
+
+
 def remove_contaminated_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Keep the documents that `is_contaminated` clears, with their own columns."""
-    return mark_contamination(docs, benchmark, **options).where(~is_contaminated()).select(*docs.columns)
+    held, own = _set_aside(docs)
+    return mark_contamination(held, benchmark, **options).where(~is_contaminated()).select(*own)
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """Cut benchmark passages out of the texts and keep all else, white space and marks included."""
-    marked = mark_contamination(docs, benchmark, text=text, **options)
+    held, own = _set_aside(docs)
+    marked = mark_contamination(held, benchmark, text=text, **options)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
@@ -156,7 +165,7 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, text: str =
 
     kept = [f for f in marked.schema.fields if f.name.lower() != text.lower()]
     schema = T.StructType([*kept, T.StructField(text, T.StringType())])
-    return marked.mapInArrow(cut, schema).select(*docs.columns)
+    return marked.mapInArrow(cut, schema).select(*own)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormdesk.sources import store, tables
@@ -42,6 +43,19 @@ def saved(df: DataFrame) -> DataFrame:
     return store.write_version(df, df.sparkSession, "corpus", by_day=False)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
+def sampled(key: str, share: Column | float) -> Column:
+    """True for about `share` of all keys, always the same ones; a share of one in billions works too."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string")), 11) / F.lit(2.0**53) < share
+
+
 def with_fields(schema: T.StructType, fields: list[T.StructField]) -> T.StructType:
     """`schema` with `fields` at its end; fields of the same name give way."""
     new = {f.name.lower() for f in fields}

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormdesk.llm.frames import slices, table, with_columns, with_fields
+from stormdesk.llm.frames import sampled, slices, table, with_columns, with_fields
 
 BATCH_BYTES = 16 << 20
-# Longer words are cut into parts of this many characters.
-LONGEST_WORD = 24
+# Characters of a word whose divisions are summed at a time. Learning takes longer words in parts of this size.
+BLOCK = 24
 # Words whose divisions are summed at a time.
 WORDS_AT_ONCE = 20_000
 UNKNOWN = "und"
@@ -77,15 +77,42 @@ class Lattice:
         return found
 
 
-def forward(found: dict[tuple[int, int], np.ndarray], odds: np.ndarray, count: int, width: int) -> np.ndarray:
-    """The probability of all divisions of each word's first characters, by length, word and language."""
+def forward(
+    found: dict[tuple[int, int], np.ndarray], odds: np.ndarray, count: int, width: int, known: np.ndarray | None = None
+) -> np.ndarray:
+    """The probability of all divisions of each word's first characters, by length, word and language.
+
+    `known` are the sums that the characters before have led to.
+    """
     sums = np.zeros((width + 1, count, odds.shape[1]))
-    sums[0] = 1
+    if known is None:
+        sums[0] = 1
+    else:
+        sums[: len(known)] = known
     for (start, end), number in sorted(found.items(), key=lambda x: x[0][1]):
         sums[end] += sums[start] * odds[number]
     return sums
 
 
+def word_logs(lattice: Lattice, words: list[str], odds: np.ndarray) -> np.ndarray:
+    """The logarithm of each word's probability by language, over all its divisions. The words have one length.
+
+    A long word is read block by block. A piece may reach into the next
+    block, so the sums that lie beyond a block are handed on to it; they are
+    scaled, as they would otherwise become too small for a number.
+    """
+    width, sums, logs = len(words[0]), None, np.zeros((len(words), odds.shape[1]))
+    for first in range(0, width, BLOCK):
+        size = min(BLOCK, width - first)
+        reach = min(width - first, size + lattice.longest - 1)
+        found = lattice.pieces([word[first : first + reach] for word in words])
+        found = {at: number for at, number in found.items() if at[0] < size}
+        sums = forward(found, odds, len(words), reach, sums)[size:]
+        scale = np.maximum(sums.max(axis=0), 1e-300)
+        sums, logs = sums / scale, logs + np.log(scale)
+    return logs + np.log(np.maximum(sums[0], 1e-300))
+
+
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Words of one length together, with their places."""
     sizes = np.array([len(w) for w in words])
@@ -126,10 +153,7 @@ def fit(lattice: Lattice, words: list[str], counts: np.ndarray, rounds: int = 3,
 def _words(text: str) -> list[str]:
     """A stretch of text as lower-case words of letters, each with the mark of a word start."""
     text = text.lower()
-    words = ["▁" + text] if text.isalpha() else ["▁" + w for w in _NOT_LETTERS.split(text) if w]
-    if len(words) == 1 and len(words[0]) <= LONGEST_WORD:
-        return words
-    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+    return ["▁" + text] if text.isalpha() else ["▁" + w for w in _NOT_LETTERS.split(text) if w]
 
 
 def _stretches(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -153,7 +177,9 @@ def word_counts(docs: DataFrame, text: str, language: str) -> DataFrame:
                 times = np.bincount(codes[rows == name], minlength=len(stretches))
                 for stretch in np.flatnonzero(times).tolist():
                     for word in _words(stretches[stretch]):
-                        held[word] = held.get(word, 0) + int(times[stretch])
+                        for part in range(0, len(word), BLOCK):
+                            part = word[part : part + BLOCK]
+                            held[part] = held.get(part, 0) + int(times[stretch])
                 yield pa.RecordBatch.from_pydict({
                     "language": pa.array([name] * len(held), pa.string()),
                     "word": pa.array(list(held), pa.string()),
@@ -171,15 +197,15 @@ def train(
 
     Texts are chosen by a hash of their key, so the choice doesn't depend on
     how rows are stored. Rows without a text or a language are left out.
-    Returns the languages and their piece probabilities.
+    Returns the languages and their piece probabilities; none of both if no
+    row is left.
     """
     known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
     held = {r[0]: r[1] for r in known.groupBy(language).count().collect()}
     if not held:
-        raise ValueError("no text with a language to learn from")
-    place = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000))
-    limit = F.create_map(*[x for k, n in held.items() for x in (F.lit(k), F.lit(int(1_000_000 * min(1, sample / n))))])
-    chosen = known.where(place < limit[F.col(language)])
+        return [], np.zeros((lattice.size + 1, 0))
+    share = F.create_map(*[x for k, n in held.items() for x in (F.lit(k), F.lit(sample / n))])
+    chosen = known.where(sampled(key, share[F.col(language)]))
     rows = word_counts(chosen, text, language).toPandas()
     languages = sorted(held)
     words, at = np.unique(rows["word"].to_numpy(str), return_inverse=True)
@@ -199,9 +225,11 @@ def predict(
     """Add the likeliest language of each text and its probability among the learned ones.
 
     All are equally likely before the text is read. A null text, or one
-    without a letter, is `und` with score 0.
+    without a letter, is `und` with score 0; so is every text if nothing was learned.
     """
     languages, odds = model
+    if not languages:
+        return docs.withColumns({label: F.lit(UNKNOWN), score: F.lit(0.0)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text, BATCH_BYTES):
@@ -211,8 +239,7 @@ def predict(
             place = {w: i for i, w in enumerate(words)}
             logs = np.zeros((len(words) + 1, len(languages)))
             for part, group in _by_length(words) if words else ():
-                found, width = lattice.pieces(group), len(group[0])
-                logs[part] = np.log(np.maximum(forward(found, odds, len(group), width)[width], 1e-300))
+                logs[part] = word_logs(lattice, group, odds)
             # Most stretches are one word; the others sum theirs.
             first = np.array([place[h[0]] if h else len(words) for h in own], np.int64)
             each = logs[first]

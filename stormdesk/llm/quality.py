@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormdesk.llm.frames import binary, slices, table, with_columns, with_fields
+from stormdesk.llm.frames import binary, sampled, slices, table, unused, with_columns, with_fields
 from stormdesk.llm.language import held_out
 from stormdesk.llm.words import SPACED, scan
 
@@ -124,12 +124,12 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     """Learn from about `sample` labelled texts, chosen by a hash of their key.
 
     Keys labelled more than once take the mean label. The field learns from
-    all lines of the chosen texts.
+    all lines of the chosen texts. Without texts of both labels there is
+    nothing to tell apart, and every text will score one half.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).groupBy(key).agg(F.round(F.avg(label)).cast("int").alias("label"))
     held = max(known.count(), 1)
-    place = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000))
-    chosen = known.where(place < int(1_000_000 * min(1, sample / held)))
+    chosen = known.where(sampled(key, sample / held))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
@@ -143,7 +143,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     texts = docs.select(key, text).join(F.broadcast(chosen), key).select(text, "label")
     rows = texts.mapInArrow(read, "features binary, label int").collect()
     if len({r.label for r in rows}) < 2:
-        raise ValueError("learning needs texts of both labels")
+        return np.zeros(FEATURES), np.zeros((2, 2))
     rows.sort(key=lambda r: (r.label, bytes(r.features)))
     each = [np.frombuffer(r.features, np.float32).reshape(-1, FEATURES) for r in rows]
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in each])])
@@ -189,5 +189,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Keep the documents whose quality is `least` or more, with their own columns."""
-    scored = score(docs, _learned(docs, labels), score="_quality")
-    return scored.where(F.col("_quality") >= least).select(*docs.columns)
+    quality = unused(docs, "quality")
+    scored = score(docs, _learned(docs, labels), score=quality)
+    return scored.where(F.col(quality) >= least).select(*docs.columns)

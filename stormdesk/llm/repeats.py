@@ -9,21 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormdesk.llm.frames import slices, table, with_columns, with_fields
+from stormdesk.llm.frames import slices, table, unused, with_columns, with_fields
 from stormdesk.llm.words import SPACED, Words, runs, scan
 
 # Text of the documents that share one automaton.
 SHARD_BYTES = 8 << 20
 _SENT = "shard int, range int, hashes binary, bits binary"
 _RETURNED = "shard int, range int, bits binary"
-_SHARD, _ROW = "_shard", "_row"
 # Places in a shard; the other bits of a fingerprint order the phrases.
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def _scanned(held: pa.Table, text: str) -> tuple[pa.RecordBatch, Words]:
+def _scanned(held: pa.Table, text: str, order: str) -> tuple[pa.RecordBatch, Words]:
     """A shard's rows in a fixed order, and their words, scanned part by part to bound scratch memory."""
-    rows = held.sort_by(_ROW).combine_chunks().to_batches()[0]
+    rows = held.sort_by(order).combine_chunks().to_batches()[0]
     parts, words, size = [], 0, 0
     for batch in slices(iter([rows]), text):
         part = scan(batch.column(text), SPACED)
@@ -167,19 +166,20 @@ def remove_repeats(
     size = max(1, window // 3)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = int(total // shard_bytes) + 1
-    row = F.xxhash64(*[F.col(c) for c in docs.columns])
-    dealt = docs.withColumns({_ROW: row, _SHARD: F.pmod(row, F.lit(shards)).cast("int")})
-    rows = dealt.groupBy(_SHARD)
+    row, dealt_to = unused(docs, "row"), unused(docs, "shard")
+    # Maps have no hash; rows that differ in nothing else may stand in any order.
+    number = F.xxhash64(*[F.col(f.name) for f in docs.schema if "map<" not in f.dataType.simpleString()])
+    rows = docs.withColumns({row: number, dealt_to: F.pmod(number, F.lit(shards)).cast("int")}).groupBy(dealt_to)
 
     def phrases(held: pa.Table) -> pa.Table:
-        _, words = _scanned(held, text)
-        return _sent(held.column(_SHARD)[0].as_py(), runs(words.hashes, size)[_phrases(words, size, window)], shards)
+        _, words = _scanned(held, text, row)
+        return _sent(held.column(dealt_to)[0].as_py(), runs(words.hashes, size)[_phrases(words, size, window)], shards)
 
     def windows(held: pa.Table, known: pa.Table) -> pa.Table:
         if not len(held):
             return pa.table({"shard": [], "range": [], "hashes": [], "bits": []}, _schema(_SENT))
-        shard = held.column(_SHARD)[0].as_py()
-        _, words = _scanned(held, text)
+        shard = held.column(dealt_to)[0].as_py()
+        _, words = _scanned(held, text, row)
         starts = _phrases(words, size, window)
         recurring = starts[_returned(runs(words.hashes, size)[starts], known, shards)]
         found = _occurrences(words, recurring, size)
@@ -192,7 +192,7 @@ def remove_repeats(
     def remove(held: pa.Table, known: pa.Table) -> pa.Table:
         if not len(held):
             return _schema_of(held).empty_table()
-        rows, words = _scanned(held, text)
+        rows, words = _scanned(held, text, row)
         count = len(words.hashes)
         note = next(b for r, b in zip(known.column("range").to_pylist(), known.column("bits").to_pylist()) if r < 0)
         near = np.flatnonzero(np.unpackbits(np.frombuffer(note, np.uint8), count=count))
@@ -209,7 +209,7 @@ def remove_repeats(
                 values[k] = b" ".join(words.data[words.starts[a] : words.ends[b - 1]].tobytes() for a, b in edges).decode()
             texts = pa.array(values, pa.string())
         new = {text: texts, n_words: pa.array(np.diff(words.bounds), pa.int64()), n_removed: pa.array(removed, pa.int64())}
-        return pa.Table.from_batches([with_columns(rows, new)]).drop_columns([_ROW, _SHARD]).select(names)
+        return pa.Table.from_batches([with_columns(rows, new)]).drop_columns([row, dealt_to]).select(names)
 
     def _schema_of(held: pa.Table) -> pa.Schema:
         counts = [pa.field(n_words, pa.int64()), pa.field(n_removed, pa.int64())]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormdesk.llm.components import components
-from stormdesk.llm.frames import cut_lineage, slices, table, with_columns, with_fields
+from stormdesk.llm.frames import cut_lineage, slices, table, unused, with_columns, with_fields
 from stormdesk.sources import store
 
 # Fingerprints of one posting list that are compared with each other at a time.
@@ -180,11 +180,12 @@ def keep_first(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     Rows are numbered and stored with their numbers first, so that one of
     several rows with the same key stays. A null key comes after all others.
     """
-    numbered = store.write_version(docs.withColumn("_row", F.monotonically_increasing_id()), docs.sparkSession, "numbered", by_day=False)
-    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), "_row")
-    found = near_duplicates(numbered.withColumn("_place", place), "_place", **options)
-    first = found.where(F.col("_place") == F.col("component_id")).select("_place._row")
-    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
+    row, place = unused(docs, "row"), unused(docs, "place")
+    numbered = store.write_version(docs.withColumn(row, F.monotonically_increasing_id()), docs.sparkSession, "numbered", by_day=False)
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col(row).alias("row"))
+    found = near_duplicates(numbered.withColumn(place, order), place, **options)
+    first = found.where(F.col(place) == F.col("component_id")).select(F.col(f"{place}.row").alias(row))
+    return numbered.join(first, row, "left_semi").select(*docs.columns)
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def _blocks(vectors: DataFrame, key: str, vector: str, rows: int) -> DataFrame:
         for width in list(kept):
             yield packed(width)
 
-    return vectors.select(key, vector).mapInArrow(pack, _BLOCK)
+    return vectors.where(F.size(vector) > 0).select(key, vector).mapInArrow(pack, _BLOCK)
 
 
 def _best(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -93,7 +93,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: s
 
     Components are whole numbers (bigint) and keys are longs. Vectors of
     another length than the query's take no part in its search; nor do null
-    keys. Returns query_id, rank, `key` and score. Queries and vectors meet
+    keys and empty vectors. Returns query_id, rank, `key` and score. Queries and vectors meet
     block by block, and each pair of blocks passes on k rows a query at most.
     """
     asked = _blocks(queries.where(F.col(key).isNotNull()), key, vector, QUERY_ROWS)
