@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormdesk.llm import byte_pairs, contamination, quality, repeats, simhash
-from stormdesk.llm.frames import table
+from stormdesk.llm.frames import table, unused
 from stormdesk.sources import store
 
 
@@ -28,7 +28,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 or more words that stand in more than one place."""
-    return repeats.remove_repeats(docs, n_words="_words", n_removed="_removed").select(*docs.columns)
+    counts = {name: unused(docs, name) for name in ("n_words", "n_removed")}
+    return repeats.remove_repeats(docs, **counts).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
