@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,52 +17,63 @@ from pyspark.sql import types as T
 from stormdesk.llm.byte_pairs import spread
 from stormdesk.llm.frames import slices, table, with_columns, with_fields
 from stormdesk.llm.order import numbered
-from stormdesk.llm.pretokens import units
 
-BATCH_BYTES = 12 << 20
-# Distinct stretches of text whose ids a worker remembers between batches.
+BATCH_BYTES = 20 << 20
+# Distinct parts of words whose ids a worker remembers between batches.
 REMEMBERED = 500_000
 
-# The published word pattern of the vocabulary, for text already in lower case.
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
-# Latin text without special tokens: its characters neither join nor change kind in lower case.
-_PLAIN = re.compile("(?!.*<\\|)[\x00-\xff]*", re.DOTALL).fullmatch
+# The published word pattern of the vocabulary, for text already in lower case; a vertical tab keeps stretches apart.
+_PARTS = regex.compile(r"\v|'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
+# All but Latin text without special tokens, whose characters neither join nor change kind in lower case.
+_SPECIAL = r"[^\x{00}-\x{ff}]|<\||\v"
 
 
-class _Words(dict):
-    """The ids of stretches of text, as the bytes of little-endian 32-bit numbers."""
+class _Words:
+    """Encodes stretches of text; ids are held as the bytes of little-endian 32-bit numbers."""
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        super().__init__()
         self.whole = Tokenizer.from_str(model)
         # Parts in lower case need no further splitting, only the merges.
         self.part = Tokenizer(self.whole.model)
         self.part.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.parts: dict[str, bytes] = {}
-
-    def learn(self, stretches: list[str]) -> None:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.parts.clear()
-        plain, other = {}, []
-        for stretch in stretches:
-            if stretch not in self:
-                if _PLAIN(stretch):
-                    plain[stretch] = _PARTS(stretch.lower())
-                else:
-                    other.append(stretch)
-        self.update(zip(other, self._ids(self.whole, other)))
-        new = list({part for parts in plain.values() for part in parts if part not in self.parts})
-        self.parts.update(zip(new, self._ids(self.part, new)))
-        for stretch, parts in plain.items():
-            self[stretch] = b"".join([self.parts[part] for part in parts])
+        self.known = {"\v": b""}
+
+    def encode(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all stretches one after another, where each starts and ends, and each stretch's place among them."""
+        odd = pc.match_substring_regex(stretches, _SPECIAL)
+        special = odd.to_numpy(zero_copy_only=False)
+        place = np.where(special, np.cumsum(special) + (~special).sum(), np.cumsum(~special)) - 1
+        rest = self._ids(self.whole, _strings(stretches.filter(odd)))
+
+        text = "\v".join([*_strings(stretches.filter(pc.invert(odd))), ""]).lower()
+        parts = pa.array(_PARTS(text), pa.string()).dictionary_encode()
+        distinct, codes = _strings(parts.dictionary), parts.indices.to_numpy()
+        if len(self.known) > REMEMBERED:
+            self.known = {"\v": b""}
+        new = [part for part in distinct if part not in self.known]
+        self.known.update(zip(new, self._ids(self.part, new)))
+        ids, bounds = _joined([self.known[part] for part in distinct])
+        ids, ends = spread(ids, bounds, codes)
+        ends = ends[1:][codes == distinct.index("\v")] if "\v" in distinct else ends[:0]
+        more, bounds = _joined(rest)
+        return np.concatenate([ids, more]), np.concatenate([[0], ends, bounds[1:] + len(ids)]), place
 
     @staticmethod
     def _ids(tokenizer, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    """The same as `to_pylist`, several times as fast."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _joined(ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    bounds = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
+    return np.frombuffer(b"".join(ids), np.uint32), bounds
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end: int = 0, text: str = "text") -> DataFrame:
@@ -82,11 +94,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 2048, end: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words(model.value)
         for batch in slices(batches, text, BATCH_BYTES):
-            names, codes, bounds = units(batch.column(text))
-            words.learn(names)
-            encoded = [words[name] for name in names]
-            starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int64)
-            values, ends = spread(np.frombuffer(b"".join(encoded), "<u4"), starts, codes)
+            # White space only separates words, so texts are cut at blanks and each stretch is encoded once.
+            stretches = pc.split_pattern(pc.replace_substring(pc.fill_null(batch.column(text), ""), "\n", " "), " ")
+            bounds = stretches.offsets.to_numpy().astype(np.int64)
+            bounds -= bounds[0]
+            coded = stretches.flatten().dictionary_encode()
+            ids, starts, place = words.encode(coded.dictionary)
+            values, ends = spread(ids, starts, place[coded.indices.to_numpy()])
             closes = ends[bounds[1:]]
             values = np.insert(values, closes, end)
             sizes = np.diff(ends[bounds]) + 1
