@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from stormdesk.llm.frames import slices, table, with_columns, with_fields
 from stormdesk.llm.pretokens import merge, merge_table, split, units
 
-# Text encoded and ids decoded at a time, and distinct stretches that a worker remembers.
-BATCH_BYTES = 1 << 20
+# Text encoded and ids decoded at a time, and distinct pieces of text that a worker remembers.
+BATCH_BYTES = 2 << 20
 BATCH_IDS = 1 << 18
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -30,27 +30,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Encoder(dict):
-    """The ids of a stretch of text, as the bytes of an int32 array, by the stretch."""
+    """The ids of a piece of text, as the bytes of an int32 array, by the piece."""
 
     def __init__(self, ranks: dict[bytes, int], table: dict[int, int]):
         super().__init__()
         self.ranks, self.table = ranks, table
         self.letters = [ranks[bytes([b])] for b in range(256)]
-        self.pieces: dict[str, bytes] = {}
 
-    def __missing__(self, stretch: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-            self.pieces.clear()
-        found = b""
-        for piece in split(stretch):
-            known = self.pieces.get(piece)
-            if known is None:
-                known = self.pieces[piece] = array("i", self.merged(piece.encode())).tobytes()
-            found += known
-        self[stretch] = found
+        found = self[piece] = array("i", self.merged(piece.encode())).tobytes()
         return found
 
+    def stretch(self, text: str) -> bytes:
+        pieces = split(text)
+        return self[pieces[0]] if len(pieces) == 1 else b"".join([self[piece] for piece in pieces])
+
     def merged(self, word: bytes) -> list[int]:
         """A word of the vocabulary is one token; else its bytes are merged by rank."""
         known = self.ranks.get(word)
@@ -85,7 +81,7 @@ def _encoded(ranks: dict[bytes, int], merges: dict[int, int], batches: Iterator[
     encoder = _Encoder(ranks, merges)
     for batch in slices(batches, text, BATCH_BYTES):
         names, codes, bounds = units(batch.column(text))
-        encoded = [encoder[name] for name in names]
+        encoded = [encoder.stretch(name) for name in names]
         starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in encoded])]).astype(np.int64)
         values, ends = spread(np.frombuffer(b"".join(encoded), np.int32), starts, codes)
         column = pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(values, pa.int32()))
