@@ -11,7 +11,7 @@ from stormdesk.operators.enrich import new_documents
 from stormdesk.operators.parse import parse_call_records
 from stormdesk.operators.weather import daily_weather
 from stormdesk.plans import live
-from stormdesk.sources import store, tables
+from stormdesk.sources import landing, store, tables
 
 
 def typed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,10 +40,27 @@ def load_documents(spark: SparkSession, tables_dir: str, path: str) -> DataFrame
 
     Returns the stored documents.  Loading again adds nothing.
     """
+    return _add_documents(spark, typed_calls(spark, tables_dir), daily_weather_rows(spark, tables_dir), path)
+
+
+def load_day_folders(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Enrich the calls landed in `<root>/<date>/` folders and append every id not yet stored at `path`.
+
+    A folder is complete with exactly two files: a CSV of calls and a JSON
+    list of readings. Calls of other folders wait. If an id occurs repeatedly,
+    the earliest folder wins, then the first row in its file. Call columns
+    keep their text. Returns the stored documents; loading again adds nothing.
+    """
+    daily = landing.read_reading_lists(spark, root).join(landing.complete_days(spark, root), "day", "left_semi")
+    calls = landing.read_dropped_calls(spark, root, "*.csv", line="row_in_file")
+    return _add_documents(spark, calls, daily, path)
+
+
+def _add_documents(spark: SparkSession, calls: DataFrame, daily: DataFrame, path: str) -> DataFrame:
     stored = store.read_documents(spark, path)
-    # Read twice below, so the weather responses are parsed once and their lists stored.
-    daily = store.write_version(daily_weather_rows(spark, tables_dir), spark, "daily_weather", by_day=False)
-    docs = new_documents(typed_calls(spark, tables_dir), daily, stored)
+    # Read twice below, so the readings are parsed once and their lists stored.
+    daily = store.write_version(daily, spark, "daily_weather", by_day=False)
+    docs = new_documents(calls, daily, stored)
     if stored is not None:
         return live.append(spark, path, docs)
     store.append_documents(docs, path)

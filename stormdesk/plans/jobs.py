@@ -20,12 +20,14 @@ from stormdesk.operators import (
     approx,
     changes,
     documents as docq,
+    feeds,
     hourly as hw,
     incidents,
     ingest,
     landing,
     models,
     patterns,
+    places,
     reports,
     staffing,
     summary,
@@ -610,6 +612,29 @@ def daily_call_volume_model_job(spark, tables_dir):
     )
 
 
+# --- neighbourhoods and early weather ----------------------------------------------
+
+
+def _placed_calls(spark, tables_dir) -> DataFrame:
+    latest = _latest_calls(spark, tables_dir).select("id", "call_type_original_desc", "analysis_neighborhood", "intersection_point")
+    return places.fill_missing_neighborhoods(latest, tables.neighborhoods(spark, tables_dir))
+
+
+def fill_missing_neighborhoods_job(spark, tables_dir):
+    """The neighbourhood of every call, taken from the nearest call that has one where its own is missing."""
+    return _placed_calls(spark, tables_dir).select("id", "neighborhood", "source", "distance")
+
+
+def neighborhood_excess_by_type_job(spark, tables_dir):
+    """Which call types a neighbourhood has more or fewer of than its number of residents suggests."""
+    return places.neighborhood_excess_by_type(_placed_calls(spark, tables_dir), tables.neighborhoods(spark, tables_dir))
+
+
+def early_weather_accuracy_job(spark, tables_dir):
+    """How reliable the readings are that arrive a day before the final ones."""
+    return feeds.early_weather_accuracy(tables.weather_drops(spark, tables_dir))
+
+
 # --- quarantine and reports --------------------------------------------------------
 
 

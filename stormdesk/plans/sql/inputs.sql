@@ -15,6 +15,7 @@ typed AS (
         nullif(analysis_neighborhood, '') AS analysis_neighborhood,
         nullif(disposition, '') AS disposition,
         nullif(priority_final, '') AS priority_final,
+        intersection_point AS point,
         landing_day AS day,
         source_file,
         row_in_file
@@ -84,3 +85,24 @@ docs AS (
            list_max([x.value FOR x IN d.weather]) AS max_value
     FROM firsts f JOIN daily d USING (day)
 ),
+-- The latest version of every call, and its neighbourhood: its own, or that of the nearest call with one.
+located AS (
+    SELECT c.id, c.call_type_original_desc, n.name,
+           CAST(nullif(regexp_extract(c.point, '^POINT \((\S+) (\S+)\)$', 1), '') AS DECIMAL(17, 9)) AS x,
+           CAST(nullif(regexp_extract(c.point, '^POINT \((\S+) (\S+)\)$', 2), '') AS DECIMAL(17, 9)) AS y
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY day DESC, source_file DESC, row_in_file DESC) AS rn FROM calls) c
+    LEFT JOIN neighborhoods n
+        ON upper(trim(regexp_replace(c.analysis_neighborhood, '[\s\x{00A0}]+', ' ', 'g'))) = upper(n.name)
+    WHERE rn = 1
+),
+nearest AS (
+    SELECT a.id, min({'square': (a.x - k.x) * (a.x - k.x) + (a.y - k.y) * (a.y - k.y), 'name': k.name}) AS best
+    FROM located a JOIN located k ON a.name IS NULL AND k.name IS NOT NULL AND a.x IS NOT NULL AND k.x IS NOT NULL
+    GROUP BY a.id
+),
+filled AS (
+    SELECT id, call_type_original_desc, coalesce(p.name, best.name) AS neighborhood,
+           CASE WHEN p.name IS NOT NULL THEN 'given' WHEN best IS NOT NULL THEN 'nearest' ELSE 'none' END AS source,
+           sqrt(CAST(best.square AS DOUBLE)) AS distance
+    FROM located p LEFT JOIN nearest USING (id)
+),
