@@ -181,8 +181,10 @@ def remove_repeats(
         shard = held.column(dealt_to)[0].as_py()
         _, words = _scanned(held, text, row)
         starts = _phrases(words, size, window)
-        recurring = starts[_returned(runs(words.hashes, size)[starts], known, shards)]
-        found = _occurrences(words, recurring, size)
+        chosen = runs(words.hashes, size)[starts]
+        # One place stands for each recurring phrase; the automaton finds the others.
+        _, first = np.unique(chosen, return_index=True)
+        found = _occurrences(words, starts[first[_returned(chosen, known, shards)[first]]], size)
         found = found[_inside(words, size)[found]]
         near = _spans(np.maximum(found + size - window, 0), found + 1, len(words.hashes)) & _inside(words, window)
         sent = _sent(shard, runs(words.hashes, window)[np.flatnonzero(near)] if near.any() else np.empty(0, np.uint64), shards)

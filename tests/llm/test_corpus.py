@@ -77,6 +77,21 @@ def test_repeats_equal_a_count_of_all_windows(docs):
             assert gone or row.text == rows[row.doc_id]
 
 
+def test_the_automaton_finds_the_other_copies_of_a_phrase(spark, docs, monkeypatch):
+    from pyspark import cloudpickle
+
+    def removed():
+        return sum(r.n_removed for r in repeats.remove_repeats(docs).collect())
+
+    every = removed()
+    monkeypatch.setattr(repeats, "_occurrences", lambda words, phrases, size: phrases)
+    cloudpickle.register_pickle_by_value(repeats)  # tasks get the changed function
+    try:
+        assert 0 < removed() < every
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeats)
+
+
 def test_contamination_equals_a_search_for_every_window(spark, docs):
     texts = [t for t in _texts() if t and len(t.split()) > 40]
     items = [(1, " ".join(texts[0].split()[5:30]).upper()), (2, "one"), (3, None), (4, ""), (None, texts[2]), (1, texts[1])]
