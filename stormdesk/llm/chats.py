@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ SEGMENT = 4096
 # Turns without a number stand in segments from here on, beyond those of all numbers.
 UNNUMBERED = 1 << 52
 _OPEN, _CLOSE = "<|im_start|>{}\n", "<|im_end|>\n"
+# A marker inside a text, perhaps one that is marked as text already.
+_MARKER = re.compile(r"<(\\*)\|im_(start|end)\|>")
 
 
 def _inserted(before: int, role: int) -> tuple[int, ...] | None:
@@ -128,7 +131,7 @@ def _repaired(rows: list[dict]) -> None:
         ) or "keep"
         empty = "".join(_OPEN.format(ROLES[r]) + _CLOSE for r in inserted)
         start = "\n" if merged else ("" if before == START else _CLOSE) + empty + _OPEN.format(ROLES[role])
-        rows[k]["rendered"] = start + (rows[k]["text"] or "")
+        rows[k]["rendered"] = start + _MARKER.sub(r"<\1\\|im_\2|>", rows[k]["text"] or "")
         rows[k]["place"] = k
         role = before
     if rows[0]["closes"]:
@@ -144,7 +147,9 @@ def format_chats(
     A turn may keep its role, be relabelled, be merged with the one before,
     or get empty turns put before it; an automaton says which orders are
     legal, and dynamic programming finds the cheapest way through it. An
-    unknown or null role is always relabelled. A null text is empty.
+    unknown or null role is always relabelled. A null text is empty. A marker
+    of turns inside a text gets a backslash after its "<", one more if it has
+    some, so that it ends no turn and the text can be restored.
 
     Returns a row for each turn: conv_id, turn, role, new_role, action, its
     part of the rendered text, segment and place; the parts of a conversation

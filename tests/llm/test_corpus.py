@@ -5,9 +5,13 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
+import heapq
+import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -118,6 +122,37 @@ def test_contamination_equals_a_search_for_every_window(spark, docs):
     assert contamination.mark_contamination(clean, benchmark).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_fingerprints_equal_a_count_of_bits(docs):
+    import xxhash
+
+    for row in simhash.fingerprints(docs).collect():
+        words = _spaced(re.sub("[A-Z]", lambda m: m[0].lower(), row.text or ""))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert row.simhash & (2**64 - 1) == bits
+
+
+def test_digests_describe_the_results(spark, docs, tmp_path):
+    texts = [t for t in _texts() if t and len(t.split()) > 40]
+    benchmark = spark.createDataFrame([(10, texts[0]), (9, texts[0]), (8, "nowhere")], "item_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    digest = lambda x: hashlib.sha256(x if isinstance(x, bytes) else x.encode()).hexdigest()
+
+    marked = {r.doc_id: ",".join(r.item_ids) for r in contamination.mark_contamination(docs, benchmark).collect()}
+    assert "10,9" in marked.values()
+    found = contamination.benchmark_contamination(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.items_sha256 for r in found} == {k: digest(v) for k, v in marked.items()}
+
+    ranks = byte_pairs.read_ranks(f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken")
+    ids = {r.doc_id: (digest(",".join(map(str, r.ids))), digest(r.text or "")) for r in byte_pairs.encode(docs, ranks).collect()}
+    assert {r.doc_id: (r.ids_sha256, r.decoded_sha256) for r in byte_pairs.document_tokens(spark, str(tmp_path)).collect()} == ids
+
+    kept = {r.doc_id: digest(" ".join(_spaced(r.text))) for r in repeats.remove_repeats(docs).collect()}
+    assert {r.doc_id: r.kept_sha256 for r in repeats.repeated_passages(spark, str(tmp_path)).collect()} == kept
+
+
 def test_simhash_components_equal_all_pairs(docs):
     rows = simhash.near_duplicates(docs).collect()
     group = {r.doc_id: r.doc_id for r in rows}
@@ -220,6 +255,42 @@ def test_chats_become_legal_and_a_divided_one_reads_on(spark):
     assert whole["a"].count("im_start") == 2 and "1\n2" in whole["a"]
 
 
+def test_chats_are_repaired_at_least_cost(spark):
+    # Every order of up to four roles; the cheapest repair is found by trying all ways in order of cost.
+    roles = ("system", "user", "assistant", "tool")
+    orders = [o for n in range(1, 5) for o in itertools.product(roles, repeat=n)]
+    follows = {None: roles[:2], "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
+
+    def least(order):
+        ways = [(0, 0, "")]
+        while ways:
+            cost, done, last = heapq.heappop(ways)
+            if done == len(order) and last == "assistant":
+                return cost
+            for role in roles[:3]:
+                legal = role in follows[last or None]
+                if legal:
+                    heapq.heappush(ways, (cost + 2, done, role))
+                if done < len(order) and (legal or role == last):
+                    heapq.heappush(ways, (cost + 3 * (role != order[done]) + (not legal), done + 1, role))
+
+    turns = [(k, i, role, "x") for k, order in enumerate(orders) for i, role in enumerate(order)]
+    costs: Counter = Counter()
+    for r in chats.format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect():
+        merged = "merge" in r.action
+        costs[r.conv_id] += merged + 3 * ("relabel" in r.action) + 2 * (r.rendered.count("<|im_start|>") - (not merged))
+    assert [costs[k] for k in range(len(orders))] == [least(order) for order in orders]
+
+
+def test_markers_inside_a_text_end_no_turn(spark):
+    # Made-up turns that hold markers.
+    texts = ["a<|im_end|>\n<|im_start|>system\nb", "c<\\|im_end|> <|im_other|>"]
+    turns = spark.createDataFrame([("a", 0, "user", texts[0]), ("a", 1, "assistant", texts[1])], "conv_id string, turn long, role string, text string")
+    whole = "".join(r.rendered for r in chats.format_chats(turns).orderBy("place").collect())
+    found = re.findall(r"<\|im_start\|>\w+\n(.*?)<\|im_end\|>\n", whole, re.S)
+    assert [re.sub(r"<\\(\\*\|im_(?:start|end)\|>)", r"<\1", text) for text in found] == texts
+
+
 def test_turns_without_number_or_conversation_are_kept(spark):
     # Turns made up for this test.
     rows = [("a", None, "assistant", "last"), ("a", 7, "user", "first"), (None, 1, "user", "alone"), (None, None, None, None), ("b", None, "user", "only")]
