@@ -213,12 +213,24 @@ def select_readings_job(spark, tables_dir, datatype="PRCP", station=None,
 # --- the flat export and tabular queries ----------------------------------------
 
 
+# The last export of each store, with the documents it was made from.
+_EXPORTS: dict[tuple[str, int | None], tuple[DataFrame, DataFrame]] = {}
+
+
 def flat_table(spark, tables_dir, slots: int | None = None) -> DataFrame:
-    """Export the stored documents to a flat CSV and read it back typed."""
-    path = store.fresh_path(spark, "flat_csv")
-    flat = tabular.flatten_documents(_docs(spark, tables_dir), slots)
-    landing_io.write_flat_csv(flat, path)
-    return landing_io.read_flat_csv(spark, path, flat.schema)
+    """Export the stored documents to a flat CSV and read it back typed.
+
+    The export is made once for each load of the documents.
+    """
+    docs, key = _docs(spark, tables_dir), (base.store_path(spark, tables_dir), slots)
+    exported_from, table = _EXPORTS.get(key, (None, None))
+    if exported_from is not docs:
+        path = store.fresh_path(spark, "flat_csv")
+        flat = tabular.flatten_documents(docs, slots)
+        landing_io.write_flat_csv(flat, path)
+        table = landing_io.read_flat_csv(spark, path, flat.schema)
+        _EXPORTS[key] = (docs, table)
+    return table
 
 
 def export_flat_csv_job(spark, tables_dir):

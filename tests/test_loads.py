@@ -53,3 +53,12 @@ def test_calls_of_any_year_are_enriched(spark, tmp_path):
         rows.withColumns(moved).write.parquet(f"{tmp_path}/{name}.parquet")
     days = {r.day for r in jobs.enrich_and_store_calls_job(spark, str(tmp_path)).select("day").distinct().collect()}
     assert days == {dt.date(2024, 3, 14), dt.date(2024, 3, 15), dt.date(2024, 3, 17)}
+
+
+def test_the_flat_export_is_made_once_for_each_load(spark):
+    folder = sf_dir("sf0.001")
+    first = jobs.flat_table(spark, folder)
+    assert jobs.flat_table(spark, folder) is first
+    base.documents(spark, folder, load=True)
+    again = jobs.flat_table(spark, folder)
+    assert again is not first and again.count() == first.count() > 0
