@@ -6,6 +6,7 @@ The documents are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import os
 
 import pytest
@@ -178,3 +179,20 @@ def test_a_store_that_cannot_be_read_does_not_pass_for_an_empty_one(spark, tmp_p
     (tmp_path / "bad" / "part.parquet").write_text("not a table")
     with pytest.raises(Exception):
         store.read_documents(spark, str(tmp_path / "bad"))
+
+
+def test_documents_are_sorted_and_shuffled_without_their_readings(spark):
+    calls = spark.createDataFrame([("1", DAYS[0])], "_id string, day date")
+    lists = spark.createDataFrame([(DAYS[0], ["much text"])], "day date, weather array<string>")
+    lists = store.write_version(lists, spark, "daily_weather", by_day=False)
+    written = store._clustered(calls, lists)
+    steps = re.findall(r"\b(BroadcastHashJoin|Sort|Exchange hashpartitioning)\b", written._jdf.queryExecution().executedPlan().toString())
+    assert steps == ["BroadcastHashJoin", "Sort", "Exchange hashpartitioning"]
+    assert [tuple(r) for r in written.collect()] == [("1", DAYS[0], ["much text"])]
+
+
+def test_a_copy_keeps_missing_and_empty_reading_lists_apart(spark):
+    rows = [("1", DAYS[0], None), ("2", DAYS[0], []), ("3", DAYS[1], [1.5, None]), ("4", None, [1.5]), ("5", DAYS[1], [1.5])]
+    docs = spark.createDataFrame(rows, "_id string, day date, weather array<double>")
+    copied = spark.read.parquet(live.copy_of(docs)).select("_id", "day", "weather")
+    assert sorted((tuple(r) for r in copied.collect()), key=lambda r: r[0]) == rows
