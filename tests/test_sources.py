@@ -89,3 +89,12 @@ def test_register_and_drop_documents(spark, tmp_path):
     store.drop_documents(spark, "call_documents")
     assert not spark.catalog.tableExists("call_documents")
     assert store.read_documents(spark, path).count() == 6
+
+
+def test_cells_of_landed_files_are_not_shuffled_to_find_their_headers(spark, tmp_path):
+    (tmp_path / "2024-02-27").mkdir()
+    (tmp_path / "2024-02-27/a.csv").write_text("id,agency\n1,Police\n")
+    (tmp_path / "2024-02-27/b.csv").write_text("agency,id\nSheriff,2\n")
+    read = io.read_call_files(spark, [str(tmp_path)])
+    assert "hashpartitioning" not in read._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["id"], r["agency"]) for r in read.collect()) == [("1", "Police"), ("2", "Sheriff")]
