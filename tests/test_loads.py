@@ -46,6 +46,13 @@ def test_export_keeps_thirty_readings(spark, tmp_path):
         tabular.flatten_documents(docs, slots=25)
 
 
+def test_the_export_takes_little_space_for_readings_that_documents_share(spark, tmp_path):
+    docs = _long_list(spark).where("_id = 'a'").crossJoin(spark.range(2000)).coalesce(1)
+    landing.write_flat_csv(tabular.flatten_documents(docs), str(tmp_path / "flat"))
+    # Thirty readings take over a thousand bytes as text.
+    assert sum(f.stat().st_size for f in (tmp_path / "flat").iterdir()) < 2000 * 100
+
+
 def test_calls_of_any_year_are_enriched(spark, tmp_path):
     for name, rows in zip(("dispatch_calls", "weather_drops"), fixture.frames(spark)):
         moved = {c: F.replace(F.col(c), F.lit("2023-01"), F.lit("2024-03")) for c, t in rows.dtypes if t == "string"}
