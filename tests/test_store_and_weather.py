@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from stormdesk.operators.enrich import new_documents
+from stormdesk.operators.enrich import first_versions, new_documents, pick_version
 from stormdesk.operators.parse import parse_call_records, parse_weather_drops
 from stormdesk.operators.weather import daily_weather
 from stormdesk.sources import store
@@ -91,3 +91,14 @@ def test_days_outside_the_period_are_left_out(spark):
     assert daily_weather(drops).count() == 1
     assert daily_weather(drops, first_day=fixture.day(15), last_day=None).count() == 0
     assert daily_weather(drops, first_day=None, last_day=fixture.day(13)).count() == 0
+
+
+def test_calls_that_landed_once_are_not_shuffled_to_find_first_versions(spark):
+    rows = [(str(n), fixture.day(14), "f", n, "x" * 99) for n in range(200)]
+    rows += [("7", fixture.day(13), "f", 900, "earlier"), ("8", fixture.day(15), "f", 1, "later"), rows[9]]
+    calls = spark.createDataFrame(rows, "id string, day date, source_file string, row_in_file int, note string")
+    firsts = first_versions(calls)
+    assert sorted(map(tuple, firsts.collect())) == sorted(map(tuple, pick_version(calls).collect()))
+    once = firsts._jdf.queryExecution().optimizedPlan().children().apply(0)
+    assert "Union" in firsts._jdf.queryExecution().optimizedPlan().nodeName() and "LeftAnti" in once.toString()
+    assert "min(struct" not in once.toString()
