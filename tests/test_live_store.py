@@ -156,6 +156,15 @@ def test_a_second_load_adds_only_new_ids(spark, path):
     assert [r["_id"] for r in new_documents(calls, daily, _reopened(spark, path)).collect()] == ["5000"]
 
 
+def test_a_second_load_saves_ids_and_not_whole_calls_to_find_new_ones(spark, path, monkeypatch):
+    saved, write = [], store.write_version
+    monkeypatch.setattr(store, "write_version", lambda rows, *a, **k: saved.append(rows.columns) or write(rows, *a, **k))
+    calls = spark.createDataFrame([("5000", DAYS[0], "f", 2)], "id string, day date, source_file string, row_in_file int")
+    daily = spark.createDataFrame([(DAYS[0], [])], f"day date, weather array<{READING}>")
+    assert new_documents(calls, daily, _reopened(spark, path)).count() == 1
+    assert saved and all(columns == ["id"] for columns in saved)
+
+
 def test_refreshed_documents_take_the_latest_version_but_keep_day_and_weather(spark):
     schema = f"_id string, id string, cad_number string, disposition string, source_file string, row_in_file int, weather array<{READING}>, day date"
     docs = [("1", "1", "A", "x", "d1", 1, [], DAYS[0]), ("2", "2", "B", "y", "d1", 2, None, DAYS[1])]
