@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stormdesk.operators.enrich import first_versions, new_documents, pick_version
 from stormdesk.operators.parse import parse_call_records, parse_weather_drops
-from stormdesk.operators.weather import daily_weather
+from stormdesk.operators.weather import chosen_responses, daily_weather
 from stormdesk.sources import store
 from tests import fixture
 
@@ -102,3 +102,12 @@ def test_calls_that_landed_once_are_not_shuffled_to_find_first_versions(spark):
     once = firsts._jdf.queryExecution().optimizedPlan().children().apply(0)
     assert "Union" in firsts._jdf.queryExecution().optimizedPlan().nodeName() and "LeftAnti" in once.toString()
     assert "min(struct" not in once.toString()
+
+
+def test_only_readings_of_the_day_and_type_are_shuffled(spark):
+    reading = '{"date": "2023-01-%sT00:00:00", "datatype": "%s", "station": "S1", "attributes": null, "value": %s}'
+    content = '{"results": [%s]}' % ", ".join(reading % r for r in [("14", "HPCP", 1), ("14", "PRCP", 2), ("15", "PRCP", 3)])
+    _, drops = fixture.frames(spark, drops=[fixture.response(14, [], drop_id=1, content=content)])
+    assert [len(r.readings) for r in chosen_responses(drops, "PRCP").collect()] == [1]
+    assert [len(r.readings) for r in chosen_responses(drops).collect()] == [3]
+    assert [[x.value for x in r.weather] for r in daily_weather(drops).collect()] == [[2.0]]
