@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stormdesk.operators import tabular
 from stormdesk.plans import base, jobs
-from stormdesk.sources import landing
+from stormdesk.sources import landing, store
 from tests import fixture
-from tests.conftest import sf_dir
+from tests.conftest import assert_same_rows, sf_dir
 
 
 def test_calls_that_land_later_are_stored_by_the_next_load(spark, tmp_path):
@@ -69,3 +69,14 @@ def test_the_flat_export_is_made_once_for_each_load(spark):
     base.documents(spark, folder, load=True)
     again = jobs.flat_table(spark, folder)
     assert again is not first and again.count() == first.count() > 0
+
+
+def test_a_load_in_periods_gives_the_same_documents(spark, tmp_path, monkeypatch):
+    folder = sf_dir("sf0.001")
+    whole = base.load_documents(spark, folder, str(tmp_path / "whole"))
+    sizes, write = [], store.append_documents
+    monkeypatch.setattr(store, "append_documents", lambda docs, *a: sizes.append(docs.count()) or write(docs, *a))
+    monkeypatch.setattr(base, "CALLS_PER_PERIOD", 100)
+    parts = base.load_documents(spark, folder, str(tmp_path / "parts"))
+    assert len(sizes) == base.MOST_PERIODS and max(sizes) < whole.count() / 4
+    assert_same_rows(parts.select(whole.columns).collect(), whole.collect())
