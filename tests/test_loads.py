@@ -7,9 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from stormdesk.operators import tabular
-from stormdesk.plans import base, jobs
-from stormdesk.sources import landing, store
+from stormdesk.operators import changes, tabular
+from stormdesk.plans import base, jobs, live
+from stormdesk.sources import landing, store, tables
 from tests import fixture
 from tests.conftest import assert_same_rows, sf_dir
 
@@ -80,3 +80,23 @@ def test_a_load_in_periods_gives_the_same_documents(spark, tmp_path, monkeypatch
     parts = base.load_documents(spark, folder, str(tmp_path / "parts"))
     assert len(sizes) == base.MOST_PERIODS and max(sizes) < whole.count() / 4
     assert_same_rows(parts.select(whole.columns).collect(), whole.collect())
+
+
+def test_documents_go_on_sharing_reading_lists_when_they_change(spark, tmp_path):
+    folder, source = sf_dir("sf0.001"), str(tmp_path / "docs")
+    docs = base.load_documents(spark, folder, source)
+    amendments = tables.call_amendments(spark, folder)
+    expected = changes.apply_amendments(docs, amendments)[0]
+    path = live.copy_of_store(spark, source)
+    changed = live.change(
+        spark, path, lambda d: changes.apply_amendments(d, amendments)[0], lambda d: changes.named_documents(d, amendments), stored=True)
+    assert "weather" not in spark.read.parquet(source).columns + spark.read.parquet(path).columns
+    assert_same_rows(changed.select(docs.columns).collect(), expected.collect())
+
+    one = changed.where("exists(weather, r -> r.value = 0)").first()
+    expected = store.write_version(changes.remove_weather_readings(changed, one.cad_number, 0.0), spark)
+    again = live.change(
+        spark, path, lambda d: changes.remove_weather_readings(d, one.cad_number, 0.0), lambda d: d.where(F.col("cad_number") == one.cad_number))
+    assert_same_rows(again.select(docs.columns).collect(), expected.select(docs.columns).collect())
+    own = store.read_rows(spark, path).where("weather is not null")
+    assert {r.cad_number for r in own.select("cad_number").collect()} == {one.cad_number}
