@@ -68,3 +68,8 @@ def test_parsing_saves_the_raw_rows_it_sets_aside(spark, tmp_path):
     calls = spark.read.parquet(str(tmp_path / "calls"))
     assert {"received_datetime", "intersection_point", "reason"} <= set(calls.columns) and not calls.isEmpty()
     assert spark.read.parquet(str(tmp_path / "weather")).where("reason IS NULL").isEmpty()
+
+
+def test_the_change_feed_looks_readings_up_after_the_amendments_are_joined(spark):
+    text = plan(jobs.document_change_feed_job(spark, sf_dir(SCALE)))
+    assert 0 < text.index("LeftSingle") < text.index("LeftOuter")
